@@ -64,7 +64,7 @@ def contains_whole_word_col(text: Column, literal: Column) -> Column:
     """Like contains_whole_word with a per-row literal (e.g. a device name)."""
     escaped = F.regexp_replace(F.lower(literal), r"([\\^$.|?*+()\[\]{}])", r"\\$1")
     pattern = F.concat(F.lit(f"(?<!{ALNUM})"), escaped, F.lit(f"(?!{ALNUM})"))
-    return F.lower(text).rlike(pattern)
+    return F.rlike(F.lower(text), pattern)
 
 
 def terms(c: Column | str) -> Column:
