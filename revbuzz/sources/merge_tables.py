@@ -1,0 +1,43 @@
+"""Keyed Parquet tables updated by merge, safe to re-apply.
+
+Plain Parquet has no MERGE, so a merge rewrites only the partitions it
+touches: the incoming rows and the touched partitions' current rows are
+combined, reduced to one row per key, checkpointed (which cuts the lineage
+to the files about to be replaced), and written back with dynamic partition
+overwrite. Re-applying the same rows yields the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revbuzz.session import checkpoint_root
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path.suffix("/_SUCCESS")) or fs.exists(jvm_path)
+
+
+def merge_into(spark: SparkSession, incoming: DataFrame, path: str, partition_col: str,
+               reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge `incoming` into the table at `path`, partitioned by `partition_col`.
+
+    `reduce` turns the union of current and incoming rows into one row per
+    key; it must be idempotent (reducing twice changes nothing).
+    """
+    checkpoint_root(spark)
+    incoming = incoming.checkpoint(eager=True)
+    if table_exists(spark, path):
+        touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+        current = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+        combined = current.unionByName(incoming.select(*current.columns))
+    else:
+        combined = incoming
+    merged = reduce(combined).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
