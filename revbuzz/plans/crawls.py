@@ -253,3 +253,21 @@ SELECT fe.crawl_id, fetches, failed, retried_offsets, an.announced, coalesce(rc.
   CASE WHEN an.announced IS NULL THEN 0 ELSE coalesce(mc.m, 0) END::BIGINT missing_pages,
   coalesce(coalesce(rc.received, 0) >= an.announced, false) complete
 FROM fe JOIN an USING (crawl_id) LEFT JOIN rc USING (crawl_id) LEFT JOIN di USING (crawl_id) LEFT JOIN mc USING (crawl_id)"""
+
+
+def write_review_pages_merge(spark: SparkSession, data_dir: str, table_dir: str, buckets: int = 64) -> None:
+    """Upsert the decoded reviews into a table keyed by Id (latest fetch wins).
+
+    Running again over the same pages changes nothing: the reduction keeps,
+    per Id, the row with the latest fetch and the larger sighting counts.
+    """
+    from revbuzz.sources.merge_tables import merge_into
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        cols = [c for c in rows.columns if c not in ("Id", "bucket")]
+        g = rows.groupBy("Id").agg(F.max_by(F.struct(*cols), "last_fetched_at").alias("__r"))
+        out = g.select("Id", *[F.col(f"__r.{c}").alias(c) for c in cols])
+        return out.withColumn("bucket", F.pmod(F.xxhash64("Id"), F.lit(buckets)))
+
+    merged = review_pages_merge(spark, data_dir).withColumn("bucket", F.pmod(F.xxhash64("Id"), F.lit(buckets)))
+    merge_into(spark, merged, table_dir, "bucket", reduce)

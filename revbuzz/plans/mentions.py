@@ -355,3 +355,24 @@ r AS (SELECT p.Device, date_trunc('week', {_WRITTEN_DATE_SQL})::DATE AS week, co
       FROM cur JOIN products p USING (ProductId) WHERE week IS NOT NULL GROUP BY ALL)
 SELECT Device, week, coalesce(b.mentions, 0)::BIGINT mentions, coalesce(r.reviews, 0)::BIGINT reviews
 FROM b FULL JOIN r USING (Device, week)"""
+
+
+def write_mention_ingest(spark: SparkSession, data_dir: str, table_dir: str) -> None:
+    """Merge the clean mention table into `table_dir`, partitioned by UTC posting day.
+
+    A mention is one row; reloading the same deliveries (in any batches)
+    keeps the earliest arrival and adds no rows.
+    """
+    from revbuzz.sources.merge_tables import merge_into
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in ("mention_id", "first_ingested_at", "copies", "day")]
+        g = rows.groupBy("mention_id").agg(
+            F.min_by(F.struct(*others), "first_ingested_at").alias("__m"),
+            F.min("first_ingested_at").alias("first_ingested_at"), F.max("copies").alias("copies"))
+        out = g.select("mention_id", "first_ingested_at", "copies", *[F.col(f"__m.{c}").alias(c) for c in others])
+        return (out.withColumn("delay_seconds", whole_seconds_between("ts", "first_ingested_at"))
+                .withColumn("day", utc_day("ts")))
+
+    clean = mention_ingest(spark, data_dir).withColumn("day", utc_day("ts"))
+    merge_into(spark, clean, table_dir, "day", reduce)

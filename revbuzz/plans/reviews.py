@@ -420,3 +420,35 @@ SELECT f.Id, row_number() OVER (ORDER BY submitted_at DESC NULLS LAST, f.Id)::IN
   regexp_replace(regexp_replace(ReviewText, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g'), '{_WS_RE2}+', ' ', 'g') AS ReviewText,
   {_WRITTEN_DATE_SQL} AS SubmissionTime, UserNickname, Rating
 FROM f LEFT JOIN products p ON p.ProductId = f.ProductId"""
+
+
+def write_current_reviews(spark: SparkSession, data_dir: str, table_dir: str) -> None:
+    """Merge the change feed into the current-review table at `table_dir` by Id.
+
+    The table is partitioned by a hash bucket of Id; only touched buckets are
+    rewritten, and re-applying the same feed leaves the table unchanged.
+    """
+    from revbuzz.streaming.reviews import merge_review_batch
+    feed = read_table(spark, data_dir, "review_records", *R.REVIEW_COLUMNS)
+    merge_review_batch(spark, feed, table_dir, columns=R.REVIEW_COLUMNS)
+
+
+def write_quarantine(spark: SparkSession, data_dir: str, out_root: str) -> dict:
+    """Failing current reviews, unchanged plus reasons, to a quarantine table;
+    passing ones to the export input table."""
+    cur = _current(spark, data_dir, *[c for c in R.REVIEW_COLUMNS if c not in ("Id", "LastModificationTime")])
+    products = read_table(spark, data_dir, "products", "ProductId", "Device")
+    passing, failing = split_quarantine(cur, products)
+    paths = {"passing": f"{out_root}/reviews_passing", "quarantine": f"{out_root}/reviews_quarantine"}
+    passing.write.mode("overwrite").parquet(paths["passing"])
+    failing.write.mode("overwrite").parquet(paths["quarantine"])
+    return paths
+
+
+def write_review_table_export(spark: SparkSession, data_dir: str, out_root: str,
+                              product_id: str | None = None, tag: str | None = None) -> str:
+    """The six-column CSV of one product's reviews, in rank order, under a run tag."""
+    from revbuzz.sources import csv_sink
+    table = review_table_export(spark, data_dir, product_id)
+    return csv_sink.write_tagged_csv(table, f"{out_root}/review_table", [
+        "Device", "Title", "ReviewText", "SubmissionTime", "UserNickname", "Rating"], order_by=["rank"], tag=tag)

@@ -183,3 +183,13 @@ def activity_daily_table(spark: SparkSession, data_dir: str, tz: str = "UTC") ->
     # Only the distinct source names (a handful of pivot values) reach the driver.
     names = sorted(r[0] for r in aligned.select("source").distinct().collect() if r[0] is not None)
     return pivot_daily(aligned, names, "value", keys=["snapshot_id"])
+
+
+def write_activity_quarantine(spark: SparkSession, data_dir: str, out_root: str) -> dict:
+    """Set apart activity snapshots whose status is not ok, with their status."""
+    snaps = read_table(spark, data_dir, "activity_snapshots")
+    ok, bad = split_activity_snapshots(snaps)
+    paths = {"ok": f"{out_root}/activity_ok", "quarantine": f"{out_root}/activity_quarantine"}
+    ok.write.mode("overwrite").parquet(paths["ok"])
+    bad.write.mode("overwrite").parquet(paths["quarantine"])
+    return paths

@@ -1,7 +1,7 @@
 """CSV output with the conventions of the original exports.
 
-Header row, UTF-8, minimal quoting with doubled quotes, null as an empty
-field, values written exactly (no trimming). Output is a folder of part
+Header row, UTF-8, minimal quoting with doubled quotes, null and the empty
+string both as an empty field, values written exactly (no trimming). Output is a folder of part
 files written by the executors; rows keep the order given by `order_by`
 inside each folder.
 """
@@ -19,7 +19,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
