@@ -78,7 +78,7 @@ def mention_terms(mentions: DataFrame) -> DataFrame:
     return exploded.groupBy("mention_id", "term").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def device_mentions(mentions: DataFrame, products: DataFrame) -> DataFrame:
+def device_mentions(mentions: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """(mention_id, Device) for every catalogue device a mention names.
 
     A device is named where the lower-cased content holds the lower-cased
@@ -87,15 +87,15 @@ def device_mentions(mentions: DataFrame, products: DataFrame) -> DataFrame:
     candidates come from an equi-join of each mention's distinct terms with
     the devices' first terms (a small dimension), and only those candidate
     pairs are checked with the exact pattern. No mention is paired with
-    every device.
+    every device. Columns in `carry` ride along from `mentions`.
     """
     devices = (products.select("Device").distinct()
                .withColumn("__key", first_term("Device")).where(F.col("__key").isNotNull()))
     keys = mentions.select("mention_id", F.explode(F.array_distinct(terms("content"))).alias("__key"))
     candidates = keys.join(devices, "__key").select("mention_id", "Device")
-    texts = mentions.select("mention_id", "content")
+    texts = mentions.select("mention_id", "content", *carry)
     checked = candidates.join(texts, "mention_id").where(contains_whole_word_col(F.col("content"), F.col("Device")))
-    return checked.select("mention_id", "Device")
+    return checked.select("mention_id", "Device", *carry)
 
 
 def with_delay(mentions: DataFrame, arrived: str = "first_ingested_at") -> DataFrame:

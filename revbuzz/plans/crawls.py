@@ -41,11 +41,20 @@ def review_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
                        "SubmissionTime", "UserNickname", "Rating")
 
 
-def review_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six-column review table of every crawl, one row per served review."""
+def review_export(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The six-column review table of every crawl, one row per served review.
+
+    Bad records give nulls; with `strict`, an unknown product or a null title
+    fails the job instead, as the original export did.
+    """
     rows = unnest_results(used_pages(_decoded(spark, data_dir)))
     products = read_table(spark, data_dir, "products", "ProductId", "Device")
     rows = rows.join(products, "ProductId", "left")
+    if strict:
+        bad = F.col("Device").isNull() | F.col("Title").isNull()
+        message = F.concat(F.lit("review export: bad record in crawl "), F.col("crawl_id"),
+                           F.lit(" at offset "), F.col("offset").cast("string"))
+        rows = rows.withColumn("Device", F.when(bad, F.raise_error(message)).otherwise(F.col("Device")))
     return rows.select(
         "crawl_id", "offset", "pos", "Device", strip_text("Title").alias("Title"),
         collapse_whitespace("ReviewText").alias("ReviewText"),

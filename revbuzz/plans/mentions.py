@@ -253,7 +253,7 @@ def device_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalogue device: mentions naming it, their accounts and sentiment mix."""
     m = _mentions(spark, data_dir, "content", "username", "sentiment")
     products = read_table(spark, data_dir, "products", "Device")
-    named = M.device_mentions(m, products).join(m.select("mention_id", "username", "sentiment"), "mention_id")
+    named = M.device_mentions(m, products, carry=("username", "sentiment"))
     n = F.count(F.lit(1))
     return named.groupBy("Device").agg(
         n.alias("mentions"), F.count_distinct("username").alias("authors"),
@@ -276,7 +276,7 @@ def device_buzz_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and week: mentions naming it next to reviews submitted for it."""
     m = _mentions(spark, data_dir, "ts", "content")
     products = read_table(spark, data_dir, "products", "ProductId", "Device")
-    buzz = (M.device_mentions(m, products).join(m.select("mention_id", "ts"), "mention_id")
+    buzz = (M.device_mentions(m, products, carry=("ts",))
             .withColumn("week", week_monday(utc_day("ts")))
             .groupBy("Device", "week").agg(F.count(F.lit(1)).alias("mentions")))
     cur = current_reviews(read_table(spark, data_dir, "review_records", "Id", "LastModificationTime",

@@ -94,3 +94,11 @@ def expected_offsets(total: Column, page_size: int = 30) -> Column:
     """Offsets 0, page_size, ... below `total`; just 0 when total is 0 or null."""
     last = F.greatest(F.coalesce(total, F.lit(0)) - 1, F.lit(0))
     return F.sequence(F.lit(0).cast("bigint"), last.cast("bigint"), F.lit(page_size).cast("bigint"))
+
+
+def page_union(*batches: DataFrame) -> DataFrame:
+    """Stored pages from several batches or crawls, duplicates kept."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

@@ -67,3 +67,19 @@ def test_csv_round_trip(spark):
                    for f in sorted(os.listdir(out)) if f.endswith(".csv"))
     assert text.startswith("c1,c2,c3,c4,c5,n\n")
     assert '"say ""hi"""' in text
+
+
+def test_page_union_keeps_duplicates(spark):
+    from revbuzz.sources.review_pages import page_union
+    import datetime as dt
+    a = _pages(spark, [("c", 0, dt.datetime(2026, 1, 1), 200, _body([RESULT]))])
+    assert page_union(a, a, a).count() == 3
+
+
+def test_strict_export_fails_on_bad_records(spark):
+    import pytest
+    from compare import data_dir
+    from revbuzz.plans.crawls import review_export
+    assert review_export(spark, data_dir("sf0.1")).where("Device IS NULL OR Title IS NULL").count() > 0
+    with pytest.raises(Exception):
+        review_export(spark, data_dir("sf0.1"), strict=True).collect()
