@@ -62,9 +62,12 @@ def contains_whole_word(text: Column | str, literal: str) -> Column:
 
 def contains_whole_word_col(text: Column, literal: Column) -> Column:
     """Like contains_whole_word with a per-row literal (e.g. a device name)."""
-    escaped = F.regexp_replace(F.lower(literal), r"([\\^$.|?*+()\[\]{}])", r"\\$1")
+    lowered, needle = F.lower(text), F.lower(literal)
+    escaped = F.regexp_replace(needle, r"([\\^$.|?*+()\[\]{}])", r"\\$1")
     pattern = F.concat(F.lit(f"(?<!{ALNUM})"), escaped, F.lit(f"(?!{ALNUM})"))
-    return F.rlike(F.lower(text), pattern)
+    # A plain substring test first: the per-row pattern is compiled only for
+    # rows that hold the literal at all.
+    return (F.instr(lowered, needle) > 0) & F.rlike(lowered, pattern)
 
 
 def terms(c: Column | str) -> Column:

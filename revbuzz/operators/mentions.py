@@ -78,24 +78,34 @@ def mention_terms(mentions: DataFrame) -> DataFrame:
     return exploded.groupBy("mention_id", "term").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
+BROADCAST_DEVICE_LIMIT = 200_000
+
+
 def device_mentions(mentions: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """(mention_id, Device) for every catalogue device a mention names.
+    """(mention_id, Device, *carry) for every catalogue device a mention names.
 
     A device is named where the lower-cased content holds the lower-cased
     name with no letter or digit on either side. Any such occurrence also
     holds the device's first term as a whole term of the content, so
     candidates come from an equi-join of each mention's distinct terms with
-    the devices' first terms (a small dimension), and only those candidate
-    pairs are checked with the exact pattern. No mention is paired with
-    every device. Columns in `carry` ride along from `mentions`.
+    the devices' first terms, and only those pairs are checked with the exact
+    pattern; no mention is paired with every device.
+
+    The device list is counted first. Within BROADCAST_DEVICE_LIMIT it is
+    broadcast and the check runs in the same pass as the term explode (one
+    scan, no shuffle of candidate rows). Beyond it, terms are joined without
+    the text and the text is joined back for the check.
     """
     devices = (products.select("Device").distinct()
                .withColumn("__key", first_term("Device")).where(F.col("__key").isNotNull()))
-    keys = mentions.select("mention_id", F.explode(F.array_distinct(terms("content"))).alias("__key"))
-    candidates = keys.join(devices, "__key").select("mention_id", "Device")
     texts = mentions.select("mention_id", "content", *carry)
-    checked = candidates.join(texts, "mention_id").where(contains_whole_word_col(F.col("content"), F.col("Device")))
-    return checked.select("mention_id", "Device", *carry)
+    exact = contains_whole_word_col(F.col("content"), F.col("Device"))
+    if devices.count() <= BROADCAST_DEVICE_LIMIT:
+        keyed = texts.withColumn("__key", F.explode(F.array_distinct(terms("content"))))
+        return keyed.join(F.broadcast(devices), "__key").where(exact).select("mention_id", "Device", *carry)
+    keys = texts.select("mention_id", F.explode(F.array_distinct(terms("content"))).alias("__key"))
+    candidates = keys.join(devices, "__key").select("mention_id", "Device")
+    return candidates.join(texts, "mention_id").where(exact).select("mention_id", "Device", *carry)
 
 
 def with_delay(mentions: DataFrame, arrived: str = "first_ingested_at") -> DataFrame:
