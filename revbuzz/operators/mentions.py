@@ -33,6 +33,22 @@ def distinct_mentions(mentions: DataFrame, *columns: str) -> DataFrame:
     return agg.select("mention_id", *[F.col(f"__m.{c}").alias(c) for c in cols])
 
 
+def first_deliveries_where(mentions: DataFrame, predicate: Column, *columns: str) -> DataFrame:
+    """Mentions whose first delivery satisfies `predicate`, one row each.
+
+    Equal to filtering distinct_mentions, but only matching rows are
+    shuffled: the first-delivery time per mention_id comes from a small
+    fixed-width aggregation, the predicate runs right after the scan, and a
+    semi-join keeps only first deliveries. Rows equal in mention_id and
+    ingested_at are copies, so a distinct on them (already clustered by the
+    join) removes repeats without another shuffle.
+    """
+    cols = [c for c in dict.fromkeys(columns) if c not in ("mention_id", "ingested_at")]
+    firsts = mentions.groupBy("mention_id").agg(F.min("ingested_at").alias("ingested_at"))
+    kept = mentions.where(predicate).select("mention_id", "ingested_at", *cols)
+    return kept.join(firsts, ["mention_id", "ingested_at"], "left_semi").distinct().drop("ingested_at")
+
+
 def first_deliveries(mentions: DataFrame) -> DataFrame:
     """One row per mention_id from its earliest delivery, with copy counts.
 
@@ -53,15 +69,23 @@ def normalise_facets(mentions: DataFrame) -> DataFrame:
             .withColumn("language", normalise_code("language", upper=False)))
 
 
+def facet_predicate(country: str = "US", language: str = "en") -> Column:
+    return ((normalise_code("country", True) == country.upper())
+            & (normalise_code("language", False) == language.lower()))
+
+
+def keyword_predicate(keyword: str) -> Column:
+    return contains_whole_word("content", keyword)
+
+
 def facet_filter(mentions: DataFrame, country: str = "US", language: str = "en") -> DataFrame:
     """The dashboard's country and language facets, ignoring case and outer spaces."""
-    return mentions.where((normalise_code("country", True) == country.upper())
-                          & (normalise_code("language", False) == language.lower()))
+    return mentions.where(facet_predicate(country, language))
 
 
 def keyword_filter(mentions: DataFrame, keyword: str) -> DataFrame:
     """Mentions whose content holds `keyword` as a whole word, ignoring case."""
-    return mentions.where(contains_whole_word("content", keyword))
+    return mentions.where(keyword_predicate(keyword))
 
 
 def sentiment_share_columns(n: Column) -> list[Column]:

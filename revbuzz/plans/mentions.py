@@ -37,8 +37,8 @@ def _mentions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def us_english_mentions(spark: SparkSession, data_dir: str, country: str = "US",
                         language: str = "en") -> DataFrame:
     """Mentions from one country in one language (the dashboard's facets)."""
-    m = _mentions(spark, data_dir, "ts", "source", "country", "language")
-    return M.facet_filter(m, country, language).select("mention_id", "ts", "source")
+    m = read_table(spark, data_dir, "mentions", "mention_id", "ingested_at", "ts", "source", "country", "language")
+    return M.first_deliveries_where(m, M.facet_predicate(country, language), "ts", "source")
 
 
 US_ENGLISH_MENTIONS_SQL = DEDUP_SQL + f"SELECT mention_id, ts, source FROM m WHERE {_US_EN_SQL}"
@@ -46,8 +46,8 @@ US_ENGLISH_MENTIONS_SQL = DEDUP_SQL + f"SELECT mention_id, ts, source FROM m WHE
 
 def keyword_mentions(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Mentions whose content holds the keyword as a whole word, any case."""
-    m = _mentions(spark, data_dir, "ts", "source", "content")
-    return M.keyword_filter(m, keyword).select("mention_id", "ts", "source")
+    m = read_table(spark, data_dir, "mentions", "mention_id", "ingested_at", "ts", "source", "content")
+    return M.first_deliveries_where(m, M.keyword_predicate(keyword), "ts", "source")
 
 
 KEYWORD_MENTIONS_SQL = DEDUP_SQL + f"SELECT mention_id, ts, source FROM m WHERE {_KW_SQL}"
@@ -56,7 +56,8 @@ KEYWORD_MENTIONS_SQL = DEDUP_SQL + f"SELECT mention_id, ts, source FROM m WHERE
 def _kept(spark: SparkSession, data_dir: str, keyword: str, *columns: str) -> DataFrame:
     """US English mentions of the keyword, one row per mention_id."""
     cols = list(dict.fromkeys(["country", "language", "content", *columns]))
-    return M.keyword_filter(M.facet_filter(_mentions(spark, data_dir, *cols)), keyword)
+    m = read_table(spark, data_dir, "mentions", "mention_id", "ingested_at", *cols)
+    return M.first_deliveries_where(m, M.facet_predicate() & M.keyword_predicate(keyword), *cols)
 
 
 def source_daily_counts(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:

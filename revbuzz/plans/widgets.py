@@ -165,8 +165,7 @@ def daily_mentions(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KE
     """
     m = read_table(spark, data_dir, "mentions", "mention_id", "ingested_at", "ts", "source",
                    "country", "language", "content")
-    kept = M.keyword_filter(M.facet_filter(M.distinct_mentions(m, "ts", "source", "country", "language",
-                                                              "content")), keyword)
+    kept = M.first_deliveries_where(m, M.facet_predicate() & M.keyword_predicate(keyword), "ts", "source")
     counts = daily_mention_counts(kept, tz)
     return pivot_daily(counts, sources or MENTION_SOURCES, "mentions")
 
