@@ -29,9 +29,10 @@ def _activity(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return snaps.select("snapshot_id", *extra, activity_sources(F.col("body")).alias("sources"))
 
 
-def activity_points(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    """One row per source and point of every decodable activity snapshot."""
-    s = _activity(spark, data_dir).select("snapshot_id", F.posexplode("sources").alias("source_pos", "series"))
+def points(snapshots: DataFrame, tz: str = "UTC") -> DataFrame:
+    """One row per source and point of snapshots (snapshot_id, body)."""
+    a = snapshots.select("snapshot_id", activity_sources(F.col("body")).alias("sources"))
+    s = a.select("snapshot_id", F.posexplode("sources").alias("source_pos", "series"))
     p = s.select("snapshot_id", "source_pos", F.col("series.source").alias("source"),
                  F.posexplode("series.mentions").alias("pos", "point"))
     ms = to_int(F.col("point.dateTime"))
@@ -40,9 +41,14 @@ def activity_points(spark: SparkSession, data_dir: str, tz: str = "UTC") -> Data
                     to_int(F.col("point.mention")).alias("mention"))
 
 
-def activity_series_align(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    """Every source's p-th value against the first source's p-th day."""
-    a = _activity(spark, data_dir).where(F.size("sources") > 0)
+def align(snapshots: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Every source's p-th value against the first source's p-th day, by position.
+
+    A longer series is cut at the first series' length, a shorter one gives
+    nulls, and a shifted one is labelled by position, as the widget did.
+    """
+    a = (snapshots.select("snapshot_id", activity_sources(F.col("body")).alias("sources"))
+         .where(F.size("sources") > 0))
     first = F.get(F.col("sources"), 0)["mentions"]
     s = a.select("snapshot_id", first.alias("__first"), F.posexplode("sources").alias("source_pos", "series"))
     p = s.select("snapshot_id", "source_pos", "series", F.posexplode("__first").alias("pos", "__day_point"))
@@ -53,6 +59,16 @@ def activity_series_align(spark: SparkSession, data_dir: str, tz: str = "UTC") -
         to_int(F.get(F.col("series.mentions"), F.col("pos"))["mention"]).alias("value"))
 
 
+def activity_points(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
+    """One row per source and point of every decodable activity snapshot."""
+    return points(read_table(spark, data_dir, "activity_snapshots", "snapshot_id", "body"), tz)
+
+
+def activity_series_align(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
+    """Every source's p-th value against the first source's p-th day."""
+    return align(read_table(spark, data_dir, "activity_snapshots", "snapshot_id", "body"), tz)
+
+
 def snapshot_status(sources: Column) -> Column:
     """First failing check of an activity snapshot, or 'ok'."""
     names = F.transform(sources, lambda s: s["source"])
@@ -71,7 +87,12 @@ def snapshot_status(sources: Column) -> Column:
 
 def activity_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status per activity snapshot so broken widget data is set apart."""
-    a = _activity(spark, data_dir)
+    return check(read_table(spark, data_dir, "activity_snapshots", "snapshot_id", "body"))
+
+
+def check(snapshots: DataFrame) -> DataFrame:
+    """(snapshot_id, status, n_sources, n_points) of snapshots (snapshot_id, body)."""
+    a = snapshots.select("snapshot_id", activity_sources(F.col("body")).alias("sources"))
     return a.select("snapshot_id", snapshot_status(F.col("sources")).alias("status"),
                     F.size("sources").alias("n_sources"),
                     F.size(F.get(F.col("sources"), 0)["mentions"]).alias("n_points")) \

@@ -141,3 +141,45 @@ def test_daily_mentions_total_is_row_sum(spark):
     assert sources[:2] == ["TWITTER", "INSTAGRAM"]
     assert (df[sources].fillna(0).sum(axis=1).astype(int) == df["ALL SOURCES"]).all()
     assert df["days"].is_unique
+
+
+def _made_up_snapshots(spark):
+    # Made-up widget bodies for the test: even, longer, shorter and shifted
+    # second series, a repeated source, a bad value, no sources, a cut-off body.
+    d1, d2, d3 = 1496808000000, 1496894400000, 1496980800000
+
+    def body(*series):
+        return json.dumps({"query1": {"sources": [
+            {"source": name, "mentions": [{"dateTime": t, "mention": v} for t, v in pts]} for name, pts in series]}})
+
+    rows = [
+        ("even", body(("TWITTER_GRID", [(d1, "7"), (d2, 2)]), ("BLOG", [(d1, 1), (d2, 4.7)]))),
+        ("longer", body(("A", [(d1, 1), (d2, 2)]), ("B", [(d1, 1), (d2, 2), (d3, 3)]))),
+        ("shorter", body(("A", [(d1, 1), (d2, 2)]), ("B", [(d1, 5)]))),
+        ("shifted", body(("A", [(d1, 1), (d2, 2)]), ("B", [(d2, 8), (d3, 9)]))),
+        ("repeated", body(("A", [(d1, 1)]), ("A", [(d1, 2)]))),
+        ("bad_value", body(("A", [(d1, 1), (d2, "n/a")]))),
+        ("empty", json.dumps({"query1": {"sources": []}})),
+        ("cut", body(("A", [(d1, 1)]))[:-5]),
+    ]
+    return spark.createDataFrame(rows, "snapshot_id string, body string")
+
+
+def test_alignment_by_position(spark):
+    got = {(r["snapshot_id"], r["pos"], r["source"]): (r["days"], r["value"])
+           for r in widgets.align(_made_up_snapshots(spark)).collect()}
+    assert got[("even", 0, "TWITTER_GRID")] == ("2017-06-07", 7)
+    assert got[("even", 1, "BLOG")] == ("2017-06-08", 4)
+    assert ("longer", 2, "B") not in got
+    assert got[("shorter", 1, "B")] == ("2017-06-08", None)
+    assert got[("shifted", 0, "B")] == ("2017-06-07", 8)
+    assert not any(k[0] in ("empty", "cut") for k in got)
+
+
+def test_snapshot_statuses(spark):
+    got = {r["snapshot_id"]: (r["status"], r["n_sources"], r["n_points"])
+           for r in widgets.check(_made_up_snapshots(spark)).collect()}
+    assert got == {"even": ("ok", 2, 2), "longer": ("uneven", 2, 2), "shorter": ("uneven", 2, 2),
+                   "shifted": ("uneven", 2, 2), "repeated": ("repeated_source", 2, 1),
+                   "bad_value": ("bad_value", 1, 2), "empty": ("no_sources", 0, None),
+                   "cut": ("bad_json", None, None)}
