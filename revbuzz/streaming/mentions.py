@@ -9,10 +9,11 @@ that is idempotent when a batch is replayed after a failure.
 - ingest: the clean mention table, each mention_id once, from its first
   delivery (an anti-join against the table's partitions for the batch's
   posting days keeps later copies out, however late).
-- daily counts / hourly volume: per-batch partial aggregates over the clean
-  rows, written under the batch id (a replay overwrites the same folder);
-  the report sums the partials. A mention counts when its first delivery
-  arrived within the allowed lateness of its posting time.
+- daily counts / hourly volume: watermarked event-time window aggregations
+  over the clean stream (each mention once). A mention counts when its first
+  delivery arrived within the allowed lateness of its posting time; late
+  ones are recorded apart. Emitted rows are written under their batch id (a
+  replay overwrites the same folder) and the latest value per window wins.
 """
 
 from __future__ import annotations
@@ -85,52 +86,76 @@ def _on_time(lateness_hours: int):
     return F.col("ingested_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness_hours} HOURS")
 
 
-def daily_partials(batch: DataFrame, lateness_hours: int = 24) -> DataFrame:
-    on_time = _on_time(lateness_hours)
-    return (batch.withColumn("day", utc_day("ts")).groupBy("source", "day").agg(
-        F.count(F.when(on_time, 1)).alias("mentions"), F.count(F.when(~on_time, 1)).alias("dropped_late")))
+def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under its batch id; a replay overwrites them."""
+    df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
 
-def hourly_partials(batch: DataFrame, lateness_hours: int = 1) -> DataFrame:
-    counted = batch.where(_on_time(lateness_hours))
-    w = F.window("ts", "1 hour")
-    return (counted.groupBy("source", w.alias("w"), "username").agg(F.count(F.lit(1)).alias("n"))
-            .select("source", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "username", "n"))
+def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, output_mode: str, available_now: bool):
+    writer = (df.writeStream.outputMode(output_mode)
+              .foreachBatch(lambda batch, bid: _write_batch(batch, out_dir, bid))
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def _write_partials(partials: DataFrame, out_dir: str, batch_id: int) -> None:
-    partials.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+def windowed_counts(clean: DataFrame, window: str, lateness_hours: int) -> DataFrame:
+    """Counted mentions per source and event-time window, on a stream.
 
+    A mention counts when its first delivery arrived within `lateness_hours`
+    of its posting time. The watermark (latest posting time seen minus the
+    lateness) bounds the state: a window's state is dropped once the
+    watermark passes its end. Because deliveries arrive in order, a counted
+    mention is never behind the watermark.
+    """
+    counted = clean.where(_on_time(lateness_hours)).withWatermark("ts", f"{lateness_hours} hours")
+    agg = counted.groupBy("source", F.window("ts", window).alias("w")).agg(
+        F.count(F.lit(1)).alias("mentions"), F.collect_set("username").alias("__users"))
+    return agg.select("source", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "mentions", F.size("__users").cast("bigint").alias("authors"))
 
-def start_partials(spark: SparkSession, table_dir: str, out_dir: str, checkpoint_dir: str, kind: str,
-                   available_now: bool = True):
-    """Stream the clean table into per-batch partial aggregates ('daily' or 'hourly')."""
-    make = daily_partials if kind == "daily" else hourly_partials
-    writer = (read_clean(spark, table_dir).writeStream
-              .foreachBatch(lambda df, bid: _write_partials(make(df), out_dir, bid))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+def start_hourly_volume(spark: SparkSession, table_dir: str, out_dir: str, checkpoint_dir: str,
+                        lateness_hours: int = 1, output_mode: str = "update", available_now: bool = True):
+    """Hourly volume per source; 'update' emits changed windows, 'append' each window once final."""
+    counts = windowed_counts(read_clean(spark, table_dir), "1 hour", lateness_hours)
+    return _start(counts, out_dir, checkpoint_dir, output_mode, available_now)
 
-def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final daily counts: sum of the partials; days with a counted mention."""
-    p = spark.read.parquet(out_dir)
-    g = p.groupBy("source", "day").agg(F.sum("mentions").alias("mentions"),
-                                       F.sum("dropped_late").alias("dropped_late"))
-    return g.where(F.col("mentions") > 0).select("source", "day", F.col("mentions").cast("bigint"),
-                                                 F.col("dropped_late").cast("bigint"))
+
+def start_daily_counts(spark: SparkSession, table_dir: str, out_dir: str, checkpoint_dir: str,
+                       lateness_hours: int = 24, output_mode: str = "update", available_now: bool = True):
+    """Daily counts per source (two queries: watermarked counts, and late mentions).
+
+    With output_mode 'append' a day is emitted exactly once, when the
+    watermark passes its end, i.e. when it can no longer change.
+    """
+    clean = read_clean(spark, table_dir)
+    counts = windowed_counts(clean, "1 day", lateness_hours).select(
+        "source", F.to_date("window_start").alias("day"), "mentions")
+    late = (clean.where(~_on_time(lateness_hours)).withColumn("day", utc_day("ts"))
+            .select("source", "day", "mention_id"))
+    return (_start(counts, f"{out_dir}/counted", f"{checkpoint_dir}/counted", output_mode, available_now),
+            _start(late, f"{out_dir}/late", f"{checkpoint_dir}/late", "append", available_now))
 
 
-def closed_days(spark: SparkSession, table_dir: str, counts: DataFrame, lateness_hours: int = 24) -> DataFrame:
-    """Days that can no longer change: everything up to the lateness limit has arrived."""
-    latest = spark.read.parquet(table_dir).agg(F.max("ingested_at")).first()[0]
-    limit = F.lit(latest) - F.expr(f"INTERVAL {lateness_hours} HOURS") - F.expr("INTERVAL 1 DAY")
-    return counts.where(F.col("day") <= F.to_date(limit))
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The value of each key from the latest batch that emitted it."""
+    values = [c for c in rows.columns if c not in keys + ["batch_id"]]
+    g = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
+    return g.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
+def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Final daily counts: latest counted value per day, plus late mentions not counted."""
+    counted = _latest_per_key(spark.read.parquet(f"{out_dir}/counted"), ["source", "day"])
+    late = (spark.read.parquet(f"{out_dir}/late").groupBy("source", "day")
+            .agg(F.count_distinct("mention_id").alias("dropped_late")))
+    out = counted.join(late, ["source", "day"], "left")
+    return out.select("source", "day", F.col("mentions").cast("bigint"),
+                      F.coalesce("dropped_late", F.lit(0)).cast("bigint").alias("dropped_late"))
 
 
 def hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    p = spark.read.parquet(out_dir)
-    return p.groupBy("source", "window_start", "window_end").agg(
-        F.sum("n").cast("bigint").alias("mentions"), F.count_distinct("username").alias("authors"))
+    """Final hourly volume: the latest emitted value of every window."""
+    return _latest_per_key(spark.read.parquet(out_dir), ["source", "window_start"]).select(
+        "source", "window_start", "window_end", "mentions", "authors")
