@@ -199,9 +199,10 @@ def activity_daily_table(spark: SparkSession, data_dir: str, tz: str = "UTC") ->
     """
     snaps = read_table(spark, data_dir, "activity_snapshots", "snapshot_id", "body")
     ok, _ = split_activity_snapshots(snaps)
-    aligned = activity_series_align(spark, data_dir, tz).join(ok.select("snapshot_id"), "snapshot_id")
+    aligned = align(ok, tz)
     # Only the distinct source names (a handful of pivot values) reach the driver.
-    names = sorted(r[0] for r in aligned.select("source").distinct().collect() if r[0] is not None)
+    names_df = ok.select(F.explode(F.transform(activity_sources(F.col("body")), lambda s: s["source"])).alias("n"))
+    names = sorted(r[0] for r in names_df.distinct().collect() if r[0] is not None)
     return pivot_daily(aligned, names, "value", keys=["snapshot_id"])
 
 

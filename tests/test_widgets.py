@@ -183,3 +183,26 @@ def test_snapshot_statuses(spark):
                    "shifted": ("uneven", 2, 2), "repeated": ("repeated_source", 2, 1),
                    "bad_value": ("bad_value", 1, 2), "empty": ("no_sources", 0, None),
                    "cut": ("bad_json", None, None)}
+
+
+def test_activity_daily_table(spark):
+    snaps = _snapshots()
+    want, names = [], set()
+    for sid, body in zip(snaps["snapshot_id"], snaps["body"]):
+        src = _sources(body)
+        if _status(src)[0] != "ok":
+            continue
+        names.update(s["source"] for s in src)
+    order = sorted(names)
+    for sid, body in zip(snaps["snapshot_id"], snaps["body"]):
+        src = _sources(body)
+        if _status(src)[0] != "ok":
+            continue
+        for p, point in enumerate(src[0]["mentions"]):
+            by_name = {s["source"]: _int(s["mentions"][p]["mention"]) for s in src}
+            cells = [by_name.get(n) for n in order]
+            want.append((sid, _day(point["dateTime"]), *cells, sum(c or 0 for c in cells)))
+    got = widgets.activity_daily_table(spark, data_dir("sf0.01"))
+    renames = {"TWITTER_GRID": "TWITTER", "INSTAGRAM_GRID": "INSTAGRAM"}
+    assert got.columns == ["snapshot_id", "days", *[renames.get(n, n) for n in order], "ALL SOURCES"]
+    assert spark_rows(got) == canon(want)
