@@ -22,10 +22,14 @@ def latest_mentions_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_latest_mentions(spark: SparkSession, data_dir: str, out_root: str, tag: str | None = None) -> str:
-    """CSV per page in document order under a yyyyMMdd-HHmmss run tag."""
+    """One CSV dataset in page and document order under a yyyyMMdd-HHmmss run tag.
+
+    Rows are range-partitioned by (page_id, pos), so the part files read in
+    order; no folder per page is created, however many pages a run holds.
+    """
     records = latest_mentions_export(spark, data_dir)
     return csv_sink.write_tagged_csv(records, f"{out_root}/latest_mentions", list(MENTION_FIELDS),
-                                     order_by=["pos"], partition_by=["page_id"], tag=tag)
+                                     order_by=["page_id", "pos"], tag=tag)
 
 
 def page_class_text(spark: SparkSession, data_dir: str, cls: str = "ad") -> DataFrame:

@@ -332,9 +332,8 @@ def account_mention_sessions(spark: SparkSession, data_dir: str, lateness_hours:
     later than `lateness_hours` after posting, as the stream would accept them.
     """
     m = read_table(spark, data_dir, "mentions", "mention_id", "ts", "ingested_at", "source", "username")
-    first = M.first_deliveries(m)
-    counted = first.where(F.col("username").isNotNull()
-                          & (F.col("first_ingested_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness_hours} HOURS")))
+    on_time = F.col("ingested_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness_hours} HOURS")
+    counted = M.first_deliveries_where(m, F.col("username").isNotNull() & on_time, "ts", "source", "username")
     s = sessionize(counted, "username", "ts", tiebreak="mention_id", gap_seconds=gap_minutes * 60)
     return s.groupBy("username", "session_no").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
