@@ -131,7 +131,7 @@ def start_daily_counts(spark: SparkSession, table_dir: str, out_dir: str, checkp
     """
     clean = read_clean(spark, table_dir)
     counts = windowed_counts(clean, "1 day", lateness_hours).select(
-        "source", F.to_date("window_start").alias("day"), "mentions")
+        "source", utc_day("window_start").alias("day"), "mentions")
     late = (clean.where(~_on_time(lateness_hours)).withColumn("day", utc_day("ts"))
             .select("source", "day", "mention_id"))
     return (_start(counts, f"{out_dir}/counted", f"{checkpoint_dir}/counted", output_mode, available_now),

@@ -101,3 +101,18 @@ def test_payload_field_walks_structs_and_arrays(spark):
     row = df.select(payload_field("v", "q0", "Results", 1, "Id").alias("a"),
                     payload_field("v", "q0", "Results", 5, "Id").alias("b")).first()
     assert (row["a"], row["b"]) == ("2", None)
+
+
+def test_day_labels_ignore_session_time_zone(spark):
+    from compare import data_dir, spark_rows
+    from revbuzz.plans import mentions, widgets
+    folder = data_dir("sf0.001")
+    before = (spark_rows(mentions.source_daily_counts(spark, folder)),
+              spark_rows(widgets.activity_points(spark, folder, tz="America/New_York")))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = (spark_rows(mentions.source_daily_counts(spark, folder)),
+                 spark_rows(widgets.activity_points(spark, folder, tz="America/New_York")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
