@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from revbuzz.operators import mentions as M
 from revbuzz.operators import models as ML
 from revbuzz.operators.reviews import current_reviews, is_rated
+from revbuzz.session import checkpoint_root
 from revbuzz.sources.tables import read_table
 
 LABELS = ["positive", "neutral", "negative"]
@@ -25,7 +26,10 @@ def mention_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentiment from labelled mentions (content, source, authority); label every mention."""
     m = read_table(spark, data_dir, "mentions", "mention_id", "ingested_at", "content", "source",
                    "authority", "sentiment")
-    m = M.distinct_mentions(m, "content", "source", "authority", "sentiment")
+    # Training and scoring read the deduplicated mentions several times; a
+    # reliable checkpoint in the shared folder scans and shuffles them once.
+    checkpoint_root(spark)
+    m = M.distinct_mentions(m, "content", "source", "authority", "sentiment").checkpoint(eager=True)
     m = m.withColumn("tokens", ML.tokens(F.col("content"), ML.marker("source", F.col("source")),
                                          ML.marker("authority", F.col("authority"))))
     training = (m.where(F.col("sentiment").isin(LABELS) & ~_held_out("mention_id"))
@@ -36,8 +40,9 @@ def mention_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the star rating from review title and text; predict every current review."""
+    checkpoint_root(spark)
     cur = current_reviews(read_table(spark, data_dir, "review_records", "Id", "LastModificationTime",
-                                     "Title", "ReviewText", "Rating"))
+                                     "Title", "ReviewText", "Rating")).checkpoint(eager=True)
     text = F.concat_ws(" ", F.coalesce("Title", F.lit("")), F.coalesce("ReviewText", F.lit("")))
     cur = cur.select("Id", "Rating", ML.tokens(text).alias("tokens"))
     training = cur.where(is_rated() & ~_held_out("Id")).select(

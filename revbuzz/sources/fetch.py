@@ -68,3 +68,17 @@ def fetch_pages(plan: DataFrame, make_fetch: Callable[[], Callable[[str], tuple[
             yield out
 
     return plan.select("crawl_id", "offset", "request").mapInPandas(run, FETCHED_SCHEMA)
+
+
+def fetch_and_store(plan: DataFrame, make_fetch: Callable[[], Callable[[str], tuple[int, str]]],
+                    out_path: str, max_attempts: int = 3, backoff_seconds: float = 1.0,
+                    concurrency: int | None = None) -> DataFrame:
+    """Fetch the plan and write the raw answers to `out_path` before any use.
+
+    Reading the stored answers back cuts the lineage at the fetch: if an
+    executor is lost later, decoding recomputes from storage, never by
+    fetching the pages again.
+    """
+    fetched = fetch_pages(plan, make_fetch, max_attempts, backoff_seconds, concurrency)
+    fetched.write.mode("append").parquet(out_path)
+    return plan.sparkSession.read.parquet(out_path)
