@@ -39,14 +39,17 @@ def first_deliveries_where(mentions: DataFrame, predicate: Column, *columns: str
     Equal to filtering distinct_mentions, but only matching rows are
     shuffled: the first-delivery time per mention_id comes from a small
     fixed-width aggregation, the predicate runs right after the scan, and a
-    semi-join keeps only first deliveries. Rows equal in mention_id and
-    ingested_at are copies, so a distinct on them (already clustered by the
-    join) removes repeats without another shuffle.
+    semi-join keeps only first deliveries.
     """
     cols = [c for c in dict.fromkeys(columns) if c not in ("mention_id", "ingested_at")]
     firsts = mentions.groupBy("mention_id").agg(F.min("ingested_at").alias("ingested_at"))
-    kept = mentions.where(predicate).select("mention_id", "ingested_at", *cols)
-    return kept.join(firsts, ["mention_id", "ingested_at"], "left_semi").distinct().drop("ingested_at")
+    # Copies collapse inside each map task (partial aggregation) before the
+    # shuffle, so even a mention delivered millions of times sends one row
+    # per task. A group whose earliest arrival is the mention's first
+    # delivery is the first delivery.
+    kept = (mentions.where(predicate).groupBy("mention_id", *cols)
+            .agg(F.min("ingested_at").alias("ingested_at")))
+    return kept.join(firsts, ["mention_id", "ingested_at"], "left_semi").drop("ingested_at")
 
 
 def first_deliveries(mentions: DataFrame) -> DataFrame:

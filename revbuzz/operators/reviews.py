@@ -26,9 +26,9 @@ def current_reviews(records: DataFrame, with_versions: bool = False) -> DataFram
     """
     others = [c for c in records.columns if c != "Id"]
     if with_versions:
-        # Hash-partitioning on Id also clusters (Id, LastModificationTime), so
-        # the copy removal and the per-Id aggregation share one shuffle.
-        records = records.repartition("Id").dropDuplicates(["Id", "LastModificationTime"])
+        # Copies collapse inside each map task before the shuffle, so even a
+        # review stored a great many times sends one row per version.
+        records = records.dropDuplicates(["Id", "LastModificationTime"])
     aggs = [F.max_by(F.struct(*others), "LastModificationTime").alias("__v")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))

@@ -187,7 +187,12 @@ def review_includes(spark: SparkSession, data_dir: str) -> DataFrame:
     authors = read_table(spark, data_dir, "authors", "AuthorId", "UserNickname", "ContributorRank",
                          "Location").withColumnRenamed("UserNickname", "author_nickname")
     products = read_table(spark, data_dir, "products", "ProductId", "Device", "Brand", "Category")
-    out = cur.join(authors, "AuthorId", "left").join(products, "ProductId", "left")
+    # Reviews without an author skip the author join: null keys would all
+    # hash to one partition and match nothing anyway.
+    with_author = cur.where(F.col("AuthorId").isNotNull()).join(authors, "AuthorId", "left")
+    no_author = cur.where(F.col("AuthorId").isNull()).select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in ("author_nickname", "ContributorRank", "Location")])
+    out = with_author.unionByName(no_author).join(products, "ProductId", "left")
     return out.select("Id", "ProductId", "AuthorId", "UserNickname", "author_nickname",
                       "ContributorRank", "Location", "Device", "Brand", "Category")
 
@@ -313,8 +318,8 @@ SELECT ProductId, month, reviews, rated, s / nullif(rated, 0) AS avg_rating,
 def review_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with two or more versions: rating and text movement."""
     rec = read_table(spark, data_dir, "review_records", "Id", "LastModificationTime", "Rating", "ReviewText")
-    # One shuffle on Id: hash partitioning on Id also clusters (Id, time) for the copy removal.
-    versions = rec.repartition("Id").dropDuplicates(["Id", "LastModificationTime"])
+    # Copies collapse inside each map task before the shuffle (partial aggregation).
+    versions = rec.dropDuplicates(["Id", "LastModificationTime"])
     v = F.struct("LastModificationTime", "Rating", "ReviewText")
     agg = versions.groupBy("Id").agg(
         F.count(F.lit(1)).alias("versions"),
