@@ -69,7 +69,7 @@ def write_review_export(spark: SparkSession, data_dir: str, out_root: str, tag:
                                        order_by=["offset", "pos"], partition_by=["crawl_id"], tag=tag)
     failures = review_page_decode(spark, data_dir).where(~F.col("ok"))
     failed = f"{out_root}/decode_failures/run_tag={tag or folder.rsplit('=', 1)[1]}"
-    failures.write.mode("overwrite").parquet(failed)
+    failures.write.mode("errorifexists").parquet(failed)
     return {"reviews": folder, "decode_failures": failed}
 
 

@@ -445,8 +445,8 @@ def write_quarantine(spark: SparkSession, data_dir: str, out_root: str) -> dict:
     products = read_table(spark, data_dir, "products", "ProductId", "Device")
     passing, failing = split_quarantine(cur, products)
     paths = {"passing": f"{out_root}/reviews_passing", "quarantine": f"{out_root}/reviews_quarantine"}
-    passing.write.mode("overwrite").parquet(paths["passing"])
-    failing.write.mode("overwrite").parquet(paths["quarantine"])
+    passing.write.mode("errorifexists").parquet(paths["passing"])
+    failing.write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
 
 

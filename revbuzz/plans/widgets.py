@@ -141,7 +141,7 @@ def write_sentiment_report(spark: SparkSession, data_dir: str, out_root: str, ta
                                        order_by=["pos"], partition_by=["snapshot_id"], tag=tag)
     failed = _sentiment(spark, data_dir).where(F.col("rows").isNull()).select("snapshot_id")
     failed_path = f"{out_root}/sentiment_decode_failures/run_tag={tag}"
-    failed.write.mode("overwrite").parquet(failed_path)
+    failed.write.mode("errorifexists").parquet(failed_path)
     return {"sentiment": folder, "decode_failures": failed_path}
 
 
@@ -211,6 +211,6 @@ def write_activity_quarantine(spark: SparkSession, data_dir: str, out_root: str)
     snaps = read_table(spark, data_dir, "activity_snapshots")
     ok, bad = split_activity_snapshots(snaps)
     paths = {"ok": f"{out_root}/activity_ok", "quarantine": f"{out_root}/activity_quarantine"}
-    ok.write.mode("overwrite").parquet(paths["ok"])
-    bad.write.mode("overwrite").parquet(paths["quarantine"])
+    ok.write.mode("errorifexists").parquet(paths["ok"])
+    bad.write.mode("errorifexists").parquet(paths["quarantine"])
     return paths

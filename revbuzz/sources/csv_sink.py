@@ -33,12 +33,13 @@ def run_tag(when: dt.datetime | None = None) -> str:
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str], order_by: list[str] | None = None,
-              partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+              partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write `columns` (plus partition columns) as CSV under `path`.
 
     With `partition_by`, each group gets its own folder, and rows are sorted
     by `order_by` inside it; without, rows are range-partitioned by
-    `order_by`, so part files concatenate in order.
+    `order_by`, so part files concatenate in order. An existing `path` is
+    never replaced unless the caller passes mode='overwrite'.
     """
     parts = partition_by or []
     out = df.select(*parts, *columns, *[c for c in (order_by or []) if c not in columns + parts])

@@ -87,7 +87,11 @@ def _on_time(lateness_hours: int):
 
 
 def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its batch id; a replay overwrites them."""
+    """Write one micro-batch's rows under its batch id.
+
+    The folder belongs to this job: a batch replayed after a failure replaces
+    only what the same batch wrote before, which keeps the output exact.
+    """
     df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
 
