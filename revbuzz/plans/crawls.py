@@ -280,3 +280,41 @@ def write_review_pages_merge(spark: SparkSession, data_dir: str, table_dir: str,
 
     merged = review_pages_merge(spark, data_dir).withColumn("bucket", F.pmod(F.xxhash64("Id"), F.lit(buckets)))
     merge_into(spark, merged, table_dir, "bucket", reduce)
+
+
+# One row per served result of the used pages, with its position, in DuckDB.
+_SERVED_SQL = """, x AS (SELECT crawl_id, "offset", fetched_at, json_extract(payload, '$.BatchedResults.q0.Results') AS rs FROM u),
+y AS (SELECT crawl_id, "offset", fetched_at, rs, unnest(range(json_array_length(rs)::BIGINT)) AS i FROM x),
+z AS (SELECT crawl_id, "offset", fetched_at, i, json_extract(rs, '$[' || i || ']') AS r FROM y),
+s AS (SELECT crawl_id, "offset", fetched_at, i::INTEGER AS pos,
+  TRY_CAST(trunc(TRY_CAST(r->>'Id' AS DECIMAL(38, 9))) AS BIGINT) AS Id, r->>'ProductId' AS ProductId,
+  TRY_CAST(trunc(TRY_CAST(r->>'AuthorId' AS DECIMAL(38, 9))) AS BIGINT) AS AuthorId,
+  r->>'Title' AS Title, r->>'ReviewText' AS ReviewText, r->>'SubmissionTime' AS SubmissionTime,
+  r->>'UserNickname' AS UserNickname, TRY_CAST(trunc(TRY_CAST(r->>'Rating' AS DECIMAL(38, 9))) AS INTEGER) AS Rating
+  FROM z)
+"""
+
+REVIEW_UNNEST_SQL = DECODED_SQL + _USED_SQL + _SERVED_SQL + """
+SELECT crawl_id, "offset", pos, Id, ProductId, Title, ReviewText, SubmissionTime, UserNickname, Rating FROM s"""
+
+CRAWL_DUPLICATE_REVIEWS_SQL = DECODED_SQL + _USED_SQL + _SERVED_SQL + """
+SELECT crawl_id, Id, count(*)::BIGINT AS times, list("offset" ORDER BY "offset") AS offsets
+FROM s GROUP BY crawl_id, Id HAVING count(*) > 1"""
+
+REVIEW_EXPORT_SQL = DECODED_SQL + _USED_SQL + _SERVED_SQL + f"""
+SELECT crawl_id, "offset", pos, p.Device,
+  regexp_replace(Title, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS Title,
+  regexp_replace(regexp_replace(ReviewText, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g'), '{_WS_RE2}+', ' ', 'g') AS ReviewText,
+  CASE WHEN regexp_full_match(substr(SubmissionTime, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    THEN try_strptime(substr(SubmissionTime, 1, 10), '%Y-%m-%d')::DATE END AS SubmissionTime,
+  UserNickname, Rating
+FROM s LEFT JOIN products p ON p.ProductId = s.ProductId"""
+
+REVIEW_PAGES_MERGE_SQL = DECODED_SQL + """, u AS (SELECT * FROM g WHERE ok)
+""" + _SERVED_SQL + """
+SELECT Id, arg_max_null(ProductId, fetched_at) ProductId, arg_max_null(AuthorId, fetched_at) AuthorId,
+  arg_max_null(Title, fetched_at) Title, arg_max_null(ReviewText, fetched_at) ReviewText,
+  arg_max_null(SubmissionTime, fetched_at) SubmissionTime, arg_max_null(UserNickname, fetched_at) UserNickname,
+  arg_max_null(Rating, fetched_at) Rating, max(fetched_at) last_fetched_at, count(*)::BIGINT sightings,
+  count(DISTINCT crawl_id)::BIGINT crawls
+FROM s GROUP BY Id"""

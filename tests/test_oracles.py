@@ -19,7 +19,8 @@ CASES = [
         "device_mention_counts", "device_buzz_vs_reviews", "account_mention_sessions"]
 ] + [
     (crawls, n) for n in [
-        "review_page_decode", "crawl_progress", "crawl_completeness", "crawl_resume_plan", "crawl_audit"]
+        "review_page_decode", "crawl_progress", "crawl_completeness", "crawl_resume_plan", "crawl_audit",
+        "review_unnest", "crawl_duplicate_reviews", "review_export", "review_pages_merge"]
 ] + [(html, "page_class_text")]
 
 
@@ -34,7 +35,8 @@ def test_report_matches_sql(spark, module, name, scale):
 
 def test_crawl_reports_at_larger_scale(spark):
     folder = data_dir("sf0.1")
-    for name in ["review_page_decode", "crawl_completeness", "crawl_resume_plan", "crawl_audit"]:
+    for name in ["review_page_decode", "crawl_completeness", "crawl_resume_plan", "crawl_audit", "review_unnest",
+                 "crawl_duplicate_reviews", "review_export", "review_pages_merge"]:
         assert_same(getattr(crawls, name)(spark, folder), getattr(crawls, name.upper() + "_SQL"), folder)
 
 
