@@ -214,3 +214,37 @@ def write_activity_quarantine(spark: SparkSession, data_dir: str, out_root: str)
     ok.write.mode("errorifexists").parquet(paths["ok"])
     bad.write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
+
+
+# The same widget readings in DuckDB's JSON functions.
+_SENTIMENT_ROWS_SQL = """WITH x AS (
+  SELECT snapshot_id, CASE WHEN json_valid(body) AND json_type(body, '$.query1') = 'ARRAY'
+    THEN json_extract(body, '$.query1') END AS q FROM sentiment_snapshots),
+y AS (SELECT snapshot_id, q, unnest(range(json_array_length(q)::BIGINT)) AS i FROM x WHERE q IS NOT NULL),
+z AS (SELECT snapshot_id, i, json_extract(q, '$[' || i || ']') AS r FROM y),
+w AS (SELECT snapshot_id, i::INTEGER AS pos, r->>'searchSource' AS src,
+  TRY_CAST(r->>'posTotalPerDecimal' AS DOUBLE) AS p, TRY_CAST(r->>'neuTotalPerDecimal' AS DOUBLE) AS n,
+  TRY_CAST(r->>'negTotalPerDecimal' AS DOUBLE) AS g FROM z)
+"""
+
+SENTIMENT_REPORT_SQL = _SENTIMENT_ROWS_SQL + """
+SELECT snapshot_id, pos, src AS Sentiment, p AS Positive, n AS Neutral, g AS Negative FROM w"""
+
+SENTIMENT_STACK_SQL = _SENTIMENT_ROWS_SQL + """
+SELECT snapshot_id, pos, 'Positive' AS segment, src AS source, p AS share, 0.0 AS "start", p AS "end" FROM w
+UNION ALL SELECT snapshot_id, pos, 'Neutral', src, n, p, p + n FROM w
+UNION ALL SELECT snapshot_id, pos, 'Negative', src, g, p + n, p + n + g FROM w"""
+
+ACTIVITY_POINTS_SQL = """WITH x AS (
+  SELECT snapshot_id, CASE WHEN json_valid(body) AND json_type(body, '$.query1.sources') = 'ARRAY'
+    THEN json_extract(body, '$.query1.sources') END AS src FROM activity_snapshots),
+y AS (SELECT snapshot_id, src, unnest(range(json_array_length(src)::BIGINT)) AS sp FROM x WHERE src IS NOT NULL),
+s AS (SELECT snapshot_id, sp, json_extract(src, '$[' || sp || ']') AS series FROM y),
+p AS (SELECT snapshot_id, sp, series->>'source' AS source, json_extract(series, '$.mentions') AS ms,
+  unnest(range(CASE WHEN json_type(series, '$.mentions') = 'ARRAY'
+                    THEN json_array_length(series, '$.mentions') ELSE 0 END::BIGINT)) AS pos FROM s),
+q AS (SELECT *, json_extract(ms, '$[' || pos || ']') AS pt FROM p),
+r AS (SELECT snapshot_id, sp::INTEGER AS source_pos, source, pos::INTEGER AS pos,
+  TRY_CAST(trunc(TRY_CAST(pt->>'dateTime' AS DECIMAL(38, 9))) AS BIGINT) AS date_time,
+  TRY_CAST(trunc(TRY_CAST(pt->>'mention' AS DECIMAL(38, 9))) AS BIGINT) AS mention FROM q)
+SELECT snapshot_id, source_pos, source, pos, date_time, strftime(epoch_ms(date_time), '%Y-%m-%d') AS day, mention FROM r"""

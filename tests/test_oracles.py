@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, data_dir
-from revbuzz.plans import crawls, html, mentions, reviews
+from revbuzz.plans import crawls, html, mentions, reviews, widgets
 
 CASES = [
     (reviews, n) for n in [
@@ -21,7 +21,8 @@ CASES = [
     (crawls, n) for n in [
         "review_page_decode", "crawl_progress", "crawl_completeness", "crawl_resume_plan", "crawl_audit",
         "review_unnest", "crawl_duplicate_reviews", "review_export", "review_pages_merge"]
-] + [(html, "page_class_text")]
+] + [(html, "page_class_text")] + [
+    (widgets, n) for n in ["sentiment_report", "sentiment_stack", "activity_points"]]
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
