@@ -248,3 +248,18 @@ r AS (SELECT snapshot_id, sp::INTEGER AS source_pos, source, pos::INTEGER AS pos
   TRY_CAST(trunc(TRY_CAST(pt->>'dateTime' AS DECIMAL(38, 9))) AS BIGINT) AS date_time,
   TRY_CAST(trunc(TRY_CAST(pt->>'mention' AS DECIMAL(38, 9))) AS BIGINT) AS mention FROM q)
 SELECT snapshot_id, source_pos, source, pos, date_time, strftime(epoch_ms(date_time), '%Y-%m-%d') AS day, mention FROM r"""
+
+
+def _daily_mentions_sql() -> str:
+    from revbuzz.plans.mentions import _KW_SQL, _US_EN_SQL, DEDUP_SQL
+    cells = ",\n  ".join(f"nullif(count(*) FILTER (WHERE source = '{s}'), 0)::BIGINT AS \"{SOURCE_RENAMES.get(s, s)}\""
+                         for s in MENTION_SOURCES)
+    return DEDUP_SQL + f"""
+SELECT strftime(timezone('UTC', ts), '%Y-%m-%d') AS days,
+  {cells},
+  count(*) FILTER (WHERE source IN ({", ".join(f"'{s}'" for s in MENTION_SOURCES)}))::BIGINT AS "ALL SOURCES"
+FROM m WHERE {_US_EN_SQL} AND {_KW_SQL} GROUP BY 1"""
+
+
+# US English mentions of the brand per day and source, wide, with the total.
+DAILY_MENTIONS_SQL = _daily_mentions_sql()
