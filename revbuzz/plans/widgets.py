@@ -263,3 +263,18 @@ FROM m WHERE {_US_EN_SQL} AND {_KW_SQL} GROUP BY 1"""
 
 # US English mentions of the brand per day and source, wide, with the total.
 DAILY_MENTIONS_SQL = _daily_mentions_sql()
+
+
+ACTIVITY_SERIES_ALIGN_SQL = """WITH x AS (
+  SELECT snapshot_id, CASE WHEN json_valid(body) AND json_type(body, '$.query1.sources') = 'ARRAY'
+    THEN json_extract(body, '$.query1.sources') END AS src FROM activity_snapshots),
+f AS (SELECT snapshot_id, src, json_extract(src, '$[0].mentions') AS first FROM x
+      WHERE src IS NOT NULL AND json_array_length(src) > 0),
+y AS (SELECT snapshot_id, src, first, unnest(range(json_array_length(src)::BIGINT)) AS sp FROM f),
+p AS (SELECT snapshot_id, sp, json_extract(src, '$[' || sp || ']') AS series, first,
+  unnest(range(CASE WHEN json_type(first) = 'ARRAY' THEN json_array_length(first) ELSE 0 END::BIGINT)) AS pos FROM y)
+SELECT snapshot_id, pos::INTEGER AS pos, sp::INTEGER AS source_pos, series->>'source' AS source,
+  strftime(epoch_ms(TRY_CAST(trunc(TRY_CAST(json_extract(first, '$[' || pos || ']')->>'dateTime' AS DECIMAL(38, 9))) AS BIGINT)),
+           '%Y-%m-%d') AS days,
+  TRY_CAST(trunc(TRY_CAST(json_extract(series, '$.mentions[' || pos || ']')->>'mention' AS DECIMAL(38, 9))) AS BIGINT) AS value
+FROM p"""

@@ -22,7 +22,8 @@ CASES = [
         "review_page_decode", "crawl_progress", "crawl_completeness", "crawl_resume_plan", "crawl_audit",
         "review_unnest", "crawl_duplicate_reviews", "review_export", "review_pages_merge"]
 ] + [(html, "page_class_text")] + [
-    (widgets, n) for n in ["sentiment_report", "sentiment_stack", "activity_points", "daily_mentions"]]
+    (widgets, n) for n in ["sentiment_report", "sentiment_stack", "activity_points", "daily_mentions",
+                          "activity_series_align"]]
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
