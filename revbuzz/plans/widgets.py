@@ -278,3 +278,37 @@ SELECT snapshot_id, pos::INTEGER AS pos, sp::INTEGER AS source_pos, series->>'so
            '%Y-%m-%d') AS days,
   TRY_CAST(trunc(TRY_CAST(json_extract(series, '$.mentions[' || pos || ']')->>'mention' AS DECIMAL(38, 9))) AS BIGINT) AS value
 FROM p"""
+
+
+# Snapshot status in DuckDB's JSON and list functions.
+_STATUS_SQL = """WITH x AS (
+  SELECT snapshot_id, keyword, captured_at, CASE WHEN json_valid(body) AND json_type(body, '$.query1.sources') = 'ARRAY'
+    THEN json_extract(body, '$.query1.sources') END AS src FROM activity_snapshots),
+e AS (SELECT *, CASE WHEN src IS NOT NULL THEN json_extract(src, '$[*]') END AS series FROM x),
+c AS (SELECT *,
+  list_transform(series, lambda s: s->>'source') AS names,
+  list_transform(series, lambda s: json_extract_string(s, '$.mentions[*].dateTime')) AS times,
+  list_transform(series, lambda s: CASE WHEN json_type(s, '$.mentions') = 'ARRAY'
+    THEN len(list_filter(json_extract_string(s, '$.mentions[*].mention'),
+                         lambda v: TRY_CAST(v AS DECIMAL(38, 9)) IS NULL)) > 0 ELSE true END) AS bad
+  FROM e),
+st AS (SELECT *,
+  CASE WHEN src IS NULL THEN 'bad_json' WHEN len(series) = 0 THEN 'no_sources'
+       WHEN len(list_distinct(names)) < len(names) THEN 'repeated_source'
+       WHEN list_bool_or(list_transform(times, lambda t: t IS DISTINCT FROM times[1])) THEN 'uneven'
+       WHEN list_bool_or(bad) THEN 'bad_value' ELSE 'ok' END AS status FROM c)
+"""
+
+ACTIVITY_SNAPSHOT_CHECK_SQL = _STATUS_SQL + """
+SELECT snapshot_id, status,
+  CASE WHEN src IS NOT NULL THEN len(series) END::INTEGER AS n_sources,
+  CASE WHEN src IS NOT NULL AND len(series) > 0 THEN json_array_length(series[1], '$.mentions') END::INTEGER AS n_points
+FROM st"""
+
+LATEST_SNAPSHOT_PER_KEYWORD_SQL = _STATUS_SQL + """, k AS (
+  SELECT keyword, snapshot_id, captured_at, len(series)::INTEGER AS n_sources,
+    list_sum(list_transform(flatten(list_transform(series, lambda s: json_extract_string(s, '$.mentions[*].mention'))),
+             lambda v: TRY_CAST(trunc(TRY_CAST(v AS DECIMAL(38, 9))) AS BIGINT)))::BIGINT AS total
+  FROM st WHERE status IN ('ok', 'uneven')
+  QUALIFY row_number() OVER (PARTITION BY keyword ORDER BY captured_at DESC, snapshot_id) = 1)
+SELECT * FROM k"""

@@ -23,7 +23,7 @@ CASES = [
         "review_unnest", "crawl_duplicate_reviews", "review_export", "review_pages_merge"]
 ] + [(html, "page_class_text")] + [
     (widgets, n) for n in ["sentiment_report", "sentiment_stack", "activity_points", "daily_mentions",
-                          "activity_series_align"]]
+                          "activity_series_align", "activity_snapshot_check", "latest_snapshot_per_keyword"]]
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
