@@ -318,3 +318,23 @@ SELECT Id, arg_max_null(ProductId, fetched_at) ProductId, arg_max_null(AuthorId,
   arg_max_null(Rating, fetched_at) Rating, max(fetched_at) last_fetched_at, count(*)::BIGINT sightings,
   count(DISTINCT crawl_id)::BIGINT crawls
 FROM s GROUP BY Id"""
+
+
+def _review_crawl_plan_sql() -> str:
+    from revbuzz.plans.reviews import CURRENT_SQL
+    return CURRENT_SQL + """, t AS (
+  SELECT ProductId, count(*) AS total FROM cur WHERE ContentLocale = 'en_US' AND NOT IsRatingsOnly GROUP BY ProductId),
+p AS (SELECT ProductId FROM products UNION SELECT ProductId FROM cur),
+q AS (SELECT p.ProductId, coalesce(t.total, 0)::BIGINT AS total FROM p LEFT JOIN t USING (ProductId)),
+o AS (SELECT ProductId, total, unnest(range(0, greatest(total, 1), 30))::BIGINT AS "offset" FROM q)
+SELECT ProductId, total, ("offset" // 30)::INTEGER AS page_no, "offset", 30::INTEGER AS "limit",
+  'resource.q0=reviews&filter.q0=' || url_encode('isratingsonly:eq:false')
+  || '&filter.q0=' || url_encode('productid:eq:' || ProductId)
+  || '&filter.q0=' || url_encode('contentlocale:eq:en_US')
+  || '&sort.q0=' || url_encode('submissiontime:desc')
+  || '&limit.q0=30&offset.q0=' || "offset" AS request
+FROM o"""
+
+
+# Page requests per product covering its filtered review total.
+REVIEW_CRAWL_PLAN_SQL = _review_crawl_plan_sql()

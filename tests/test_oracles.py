@@ -20,7 +20,7 @@ CASES = [
 ] + [
     (crawls, n) for n in [
         "review_page_decode", "crawl_progress", "crawl_completeness", "crawl_resume_plan", "crawl_audit",
-        "review_unnest", "crawl_duplicate_reviews", "review_export", "review_pages_merge"]
+        "review_unnest", "crawl_duplicate_reviews", "review_export", "review_pages_merge", "review_crawl_plan"]
 ] + [(html, "page_class_text")] + [
     (widgets, n) for n in ["sentiment_report", "sentiment_stack", "activity_points", "daily_mentions",
                           "activity_series_align", "activity_snapshot_check", "latest_snapshot_per_keyword"]]
