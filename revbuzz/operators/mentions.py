@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from revbuzz.functions.text import (contains_whole_word, contains_whole_word_col, first_term,
                                     normalise_code, terms)
-from revbuzz.functions.time import whole_seconds_between
 
 MENTION_COLUMNS = ["mention_id", "ts", "ingested_at", "source", "username", "country",
                    "language", "content", "authority", "sentiment"]
@@ -133,11 +132,3 @@ def device_mentions(mentions: DataFrame, products: DataFrame, carry: tuple[str,
     keys = texts.select("mention_id", F.explode(F.array_distinct(terms("content"))).alias("__key"))
     candidates = keys.join(devices, "__key").select("mention_id", "Device")
     return candidates.join(texts, "mention_id").where(exact).select("mention_id", "Device", *carry)
-
-
-def with_delay(mentions: DataFrame, arrived: str = "first_ingested_at") -> DataFrame:
-    return mentions.withColumn("delay_seconds", whole_seconds_between("ts", arrived))
-
-
-__all__ = ["distinct_mentions", "first_deliveries", "normalise_facets", "facet_filter",
-           "keyword_filter", "mention_terms", "device_mentions", "with_delay", "SENTIMENTS"]

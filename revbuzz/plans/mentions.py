@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revbuzz.functions.text import normalise_code, strip_repost_prefix
+from revbuzz.functions.text import strip_repost_prefix
 from revbuzz.functions.time import day_label, utc_day, week_monday, whole_seconds_between, written_date
 from revbuzz.operators import mentions as M
 from revbuzz.operators.reviews import current_reviews

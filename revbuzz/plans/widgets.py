@@ -7,7 +7,7 @@ functions); nothing shuffles except grouping by keyword or pivoting by day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revbuzz.functions.numbers import to_int

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
     "header": "true",
@@ -68,5 +67,3 @@ def read_csv(spark, path: str, schema: str | None = None) -> DataFrame:
         reader = reader.schema(schema)
     return reader.csv(path)
 
-
-__all__ = ["CSV_OPTIONS", "run_tag", "write_csv", "write_tagged_csv", "read_csv", "F"]

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from revbuzz.functions.html import records
 
@@ -42,5 +42,3 @@ def html_records(pages: DataFrame, key: str, html: str, record_tag: str, record_
 
     return pages.select(key, html).mapInPandas(extract, schema)
 
-
-__all__ = ["html_records", "LongType"]
