@@ -83,3 +83,50 @@ def test_strict_export_fails_on_bad_records(spark):
     assert review_export(spark, data_dir("sf0.1")).where("Device IS NULL OR Title IS NULL").count() > 0
     with pytest.raises(Exception):
         review_export(spark, data_dir("sf0.1"), strict=True).collect()
+
+
+def test_fetch_retries_only_retryable_failures():
+    from revbuzz.sources.fetch import fetch_with_retries
+
+    # A made-up flaky service for the test: answers come in the listed order.
+    def service(answers):
+        calls = iter(answers)
+
+        def fetch(_request):
+            status = next(calls)
+            if status is None:
+                raise ConnectionError("made-up network failure")
+            return status, f"body {status}"
+
+        return fetch
+
+    assert fetch_with_retries(service([503, 429, 200]), "r", 4, 0.0) == (3, 200, "body 200")
+    assert fetch_with_retries(service([404, 200]), "r", 4, 0.0) == (1, 404, "body 404")
+    assert fetch_with_retries(service([None, 200]), "r", 4, 0.0) == (2, 200, "body 200")
+    assert fetch_with_retries(service([500, 500, 500]), "r", 3, 0.0) == (3, 500, "body 500")
+
+
+def test_fetch_pages_on_executors(spark):
+    from revbuzz.sources.fetch import fetch_pages
+
+    def make_fetch():
+        seen = {}
+
+        # Made-up service: every page fails once with 503, then answers.
+        def fetch(request):
+            seen[request] = seen.get(request, 0) + 1
+            return (503, "") if seen[request] == 1 else (200, f"cb({request})")
+
+        return fetch
+
+    plan = spark.createDataFrame([("c", o, f"offset={o}") for o in range(0, 300, 30)],
+                                 "crawl_id string, offset bigint, request string")
+    got = fetch_pages(plan, make_fetch, max_attempts=3, backoff_seconds=0.0, concurrency=4).collect()
+    assert len(got) == 10
+    assert all(r["status"] == 200 and r["attempts"] == 2 and r["body"] == f"cb({r['request']})" for r in got)
+
+
+def test_run_tag_format():
+    import datetime as dt
+    from revbuzz.sources.csv_sink import run_tag
+    assert run_tag(dt.datetime(2026, 1, 2, 3, 4, 5)) == "20260102-030405"
