@@ -37,6 +37,8 @@ from revbuzz.session import checkpoint_root
 # Shingle counts are kept in 2**COUNT_BITS cells, whatever the size of the input.
 COUNT_BITS = 20
 COUNT_SLICES = 64
+# Cells of the filter that lets texts be read again only if they may be in a pair.
+FILTER_CELLS = 1 << 22
 # Common shingles that a candidate pair must have among its indexed ones.
 MATCHES = 3
 
@@ -59,22 +61,18 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
             sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
-    yield pa.record_batch({"slice": pa.array(sums.keys(), pa.int32()),
-                           "rarity": pa.array([_rarity(c).tobytes() for c in sums.values()], pa.binary())})
-
-
-def _rarity(counts: np.ndarray) -> np.ndarray:
-    """Counts on a scale that fits seven bits."""
-    return np.minimum(127, np.round(2 * np.log2(1 + counts))).astype(np.uint8)
+    yield pa.record_batch({"slice": pa.array(sums.keys(), pa.int32()), "counts": pa.array([c.tobytes() for c in sums.values()], pa.binary())})
 
 
 def shingle_rarity(texts: DataFrame, width: int) -> np.ndarray:
-    """How common the shingles of each cell are in column `text`, one byte per cell."""
+    """How common the shingles of each cell are in column `text`, beside the average cell, on a scale of seven bits."""
     parts = texts.mapInArrow(partial(_count, width=width), "slice int, counts binary")
-    rows = parts.repartition(COUNT_SLICES, "slice").mapInArrow(_add, "slice int, rarity binary").collect()
-    found = {r["slice"]: np.frombuffer(r["rarity"], np.uint8) for r in rows}
-    empty = np.zeros((1 << COUNT_BITS) // COUNT_SLICES, np.uint8)
-    return np.concatenate([found.get(i, empty) for i in range(COUNT_SLICES)])
+    rows = parts.repartition(COUNT_SLICES, "slice").mapInArrow(_add, "slice int, counts binary").collect()
+    counts = np.zeros((COUNT_SLICES, (1 << COUNT_BITS) // COUNT_SLICES))
+    for row in rows:
+        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
+    ratio = np.maximum(counts.reshape(-1), 1) / max(counts.mean(), 1)
+    return np.clip(np.round(32 + 16 * np.log2(ratio)), 0, 127).astype(np.uint8)
 
 
 def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -93,12 +91,24 @@ def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity:
                 "rare": list_array(np.concatenate(rare), np.concatenate([[0], np.cumsum(kept)]))})
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _id_filter(ids: DataFrame, column: str) -> np.ndarray:
+    """A table of fixed size that marks the cells of all ids; other ids may share a marked cell."""
+    cell = F.pmod(F.col(column), F.lit(FILTER_CELLS))
+    words = (ids.select(F.floor(cell / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (cell % 64).cast("int")).alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    table = np.zeros(FILTER_CELLS // 64, np.int64)
+    table[words["word"]] = words["bits"]
+    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _sets(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        ids = batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False)
+        batch = batch.filter(pa.array(wanted[ids % FILTER_CELLS]))
         for first, stop, data, offsets in text_blocks(batch, "text"):
             shingles, ends = shingle_sets(data, offsets, width)
-            yield pa.record_batch({"member": batch["doc_id"].slice(first, stop - first),
-                                   "shingles": list_array(shingles.view(np.int64), ends)})
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, stop - first), list_array(shingles.view(np.int64), ends)],
+                                             names=names)
 
 
 def _common_needed(percent: int, size: Column, other: Column) -> Column:
@@ -113,15 +123,23 @@ def _may_link(percent: int) -> Column:
             & (later + (MATCHES - 1) >= _common_needed(percent, F.col("x.size"), F.col("y.size"))))
 
 
+def _with_enough_matches(entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs x, y that meet in as many lists as two linked sets must, with their sizes and last common positions."""
+    return (entries.groupBy(F.col("x.member").alias("member"), F.col("y.member").alias("other"), F.col("x.size").alias("a"), F.col("y.size").alias("b"))
+            .agg(F.count("*").alias("count"), F.max("x.pos").alias("a_pos"), F.max("y.pos").alias("b_pos")).where(F.col("count") >= F.least(F.lit(MATCHES), _common_needed(percent, F.col("a"), F.col("b")))))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (member, other) that link, by all of their shingles."""
-    wanted = pairs.select("member").union(pairs.select("other")).distinct()
-    texts = docs.join(wanted, docs["doc_id"] == wanted["member"], "left_semi")
-    sets = texts.mapInArrow(partial(_sets, width=width), "member long, shingles array<long>").checkpoint()
-    others = sets.select(F.col("member").alias("other"), F.col("shingles").alias("other_shingles"))
-    common = F.size(F.array_intersect("shingles", "other_shingles"))
-    return (pairs.join(sets, "member").join(others, "other")
-            .where(100 * common >= percent * (F.size("shingles") + F.size("other_shingles") - common))
+    """Those of the pairs (member, other) that link, by all of their shingles.
+
+    Texts are not shuffled: their shingles are, and only those of texts that may be in a pair.
+    """
+    def sets(ids: str, name: str) -> DataFrame:
+        return docs.mapInArrow(partial(_sets, width=width, wanted=_id_filter(pairs, ids), names=[ids, name]), f"{ids} long, {name} array<long>")
+
+    common = F.size(F.array_intersect("a", "b"))
+    return (pairs.select("member", "other").join(sets("member", "a"), "member").join(sets("other", "b"), "other")
+            .where(100 * common >= percent * (F.size("a") + F.size("b") - common))
             .select("member", "other").checkpoint())
 
 
@@ -146,9 +164,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     leaders = (shared.where("pos = first_pos").groupBy("token").agg(F.min(F.struct("pos", "size", "member")).alias("y")))
     with_leader = (shared.join(leaders, "token").select("token", F.struct("member", "size", "pos").alias("x"), "y")
                    .where((F.col("x.member") != F.col("y.member")) & _may_link(percent)))
-    nearest = (with_leader.groupBy(F.col("x.member").alias("member"), F.col("y.member").alias("other")).count()
+    nearest = (_with_enough_matches(with_leader, percent)
                .groupBy("member").agg(F.max(F.struct("count", -F.col("other"), "other")).alias("best"))
-               .select("member", "best.other"))
+               .select("member", "best.other").checkpoint())
     links = _linked(nearest, docs, width, percent)
     known = connected_components(links, "member", "other")
 
@@ -161,9 +179,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     y = open_lists.select("token", F.col("entry").alias("y"))
     both = (F.col("x.component") != F.col("y.component")) & (
         (F.col("y.component") == F.col("main")) | (F.col("x.member") < F.col("y.member")))
-    pairs = (x.join(y, (x["token"] == y["token"]) & both & _may_link(percent))
-             .groupBy(F.col("x.member").alias("member"), F.col("y.member").alias("other"), F.col("x.size").alias("a"), F.col("y.size").alias("b"))
-             .count().where(F.col("count") >= F.least(F.lit(MATCHES), _common_needed(percent, F.col("a"), F.col("b"))))
+    # Common shingles come in the same order in both sets, so at most those after the last one found can follow.
+    most = F.col("count") + F.least(F.col("a") - F.col("a_pos"), F.col("b") - F.col("b_pos")) - 1
+    pairs = (_with_enough_matches(x.join(y, (x["token"] == y["token"]) & both & _may_link(percent)), percent)
+             .where(most >= _common_needed(percent, F.col("a"), F.col("b")))
              .select("member", "other").checkpoint())
     if not pairs.isEmpty():
         more = _linked(pairs, docs, width, percent)
