@@ -90,7 +90,7 @@ class PageText(HTMLParser):
         if tag == "br":
             parent.out.append("\n" if parent.shown else "")
         elif tag in BLOCKS and parent.shown:
-            parent.out.append(GAP if tag in SPACED else LINE)
+            parent.out.append(self.space_around(tag))
         if tag in VOID:
             return
         values = dict(attrs)
@@ -107,6 +107,11 @@ class PageText(HTMLParser):
         if top.shown and top.tag not in ("table", "tr", "tbody", "thead", "tfoot"):
             top.out.append(data.strip("\n") if top.keep_space else re.sub(r"[ \t\n\r\f]+", " ", data))
 
+    def space_around(self, tag: str) -> int:
+        """Lists inside lists follow their item without an empty line."""
+        nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
+        return GAP if tag in SPACED and not nested else LINE
+
     def inside_table(self) -> Iterator[Element]:
         for element in reversed(self.open):
             if element.tag == "table":
@@ -156,9 +161,7 @@ class PageText(HTMLParser):
                 text = marker + text.replace("\n", "\n" + " " * len(marker)) if text else ""
             parent.out += [text] if text else []
         if element.tag in BLOCKS:
-            # Lists inside lists follow their item without an empty line.
-            nested = element.tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
-            parent.out.append(GAP if element.tag in SPACED and not nested else LINE)
+            parent.out.append(self.space_around(element.tag))
 
 
 def page_text(html: str) -> str:

@@ -1,0 +1,58 @@
+"""Page text and archive fixity on small pages."""
+
+import pytest
+
+from revbuzz.llm.html_text import extract_text, page_text
+from revbuzz.llm.warc import fixity_audit, record_index
+
+PAGE = """<html><head><title>No</title><style>p{}</style></head><body><h1>Big  news</h1><p>One <b>bold</b> word<br>next
+<p>Two<div hidden>never</div><span style="display: none">no</span><ul><li>a<li>b<ol start=3><li>c</ol></ul>
+<table><tr><th>Name<th>Size<tr><td>x &amp; y<td>10</table><script>var t = "</p>";</script><pre>a  b
+ c</pre>end"""
+TEXT = """Big news
+
+One bold word
+next
+
+Two
+
+- a
+- b
+  3. c
+
+Name   Size
+x & y  10
+
+a  b
+ c
+
+end"""
+
+
+def test_layout():
+    assert page_text(PAGE) == TEXT
+
+
+@pytest.mark.parametrize("html,text", [("", ""), ("plain", "plain"), ("<td>a<td>b", "a  b"), ("</div></p>x", "x"), ("a<!-- b -->c", "ac"),
+                                       ("<div>" * 20_000 + "deep", "deep"), ("<p>a</p>" * 3, "a\n\na\n\na"), ("<b>unclosed", "unclosed")])
+def test_odd_pages(html, text):
+    assert page_text(html) == text
+
+
+def test_extract_text(spark, rows):
+    schema = "page_id long, url string, html string, text string"
+    got = extract_text(rows(schema, (1, None, None, "x"), (None, "u", "<p>a", "x"), (2, "u", "", "x"))).collect()
+    assert [(r.page_id, r.text) for r in got] == [(1, None), (None, "a"), (2, "")]
+    assert extract_text(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_audit_finds_damage(spark, rows):
+    schema = "page_id long, url string, html string, digest string"
+    pages = [(i, f"u{i}", "body %d " % i * 900, "x") for i in range(60)] + [(2000, None, None, "x"), (None, "u", "x", "x"), (3000, "u", "only here", "x")]
+    # Damage made up for the test: one changed body of equal length, one archive missing.
+    damaged = [(i, u, h.replace("body", "bady", 1) if i == 41 else h, d) for i, u, h, d in pages if i != 3000]
+    index = record_index(rows(schema, *pages))
+    found = fixity_audit(index, record_index(rows(schema, *damaged))).collect()
+    assert sorted((r.page_id, r.fault) for r in found) == [(41, "changed"), (3000, "missing")]
+    assert fixity_audit(index, index).count() == 0
+    assert fixity_audit(index.limit(0), index.limit(0)).count() == 0
