@@ -23,6 +23,15 @@ VOID_ELEMENTS = frozenset("area base br col embed hr img input keygen link meta
 CLOSES_P = frozenset(("address article aside blockquote center details dialog dir div dl fieldset "
                       "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu "
                       "nav ol p pre section summary table ul dd dt").split())
+# Start tags that close open siblings: which ones, and the ancestors that the search stops at.
+CLOSES_SIBLINGS = {
+    "li": (("li",), ("ul", "ol", "menu", "dir")), "dd": (("dd", "dt"), ("dl",)), "dt": (("dd", "dt"), ("dl",)),
+    "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")), "tr": (("tr",), ("table",)),
+    "tbody": (("thead", "tbody", "tfoot"), ("table",)), "tfoot": (("thead", "tbody", "tfoot"), ("table",)),
+    "option": (("option",), ("select", "datalist")), "optgroup": (("option", "optgroup"), ("select",)),
+}
+# Elements that hold text only, whatever it looks like.
+TEXT_ONLY = ("title", "textarea")
 SCOPE_BOUNDARIES = frozenset("html body table td th caption button object template marquee applet".split())
 
 
@@ -78,19 +87,25 @@ class _TreeBuilder(HTMLParser):
     def _close_to(self, index: int) -> None:
         del self.stack[index:]
 
+    def _close_sibling(self, tags: tuple[str, ...], stop: tuple[str, ...]) -> None:
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in stop:
+                return
+            if self.stack[i].tag in tags:
+                # The outermost one below the boundary: an optgroup closes with the options in it.
+                while i > 1 and self.stack[i - 1].tag in tags:
+                    i -= 1
+                return self._close_to(i)
+
     def handle_starttag(self, tag, attrs):
+        if self.stack[-1].tag in TEXT_ONLY:
+            return self.handle_data(self.get_starttag_text())
         if tag in CLOSES_P:
             i = self._open("p")
             if i > 0:
                 self._close_to(i)
-        if tag == "li":
-            i = self._open("li")
-            if i > 0:
-                self._close_to(i)
-        if tag in ("dd", "dt"):
-            i = max(self._open("dd"), self._open("dt"))
-            if i > 0:
-                self._close_to(i)
+        if tag in CLOSES_SIBLINGS:
+            self._close_sibling(*CLOSES_SIBLINGS[tag])
         classes: tuple[str, ...] = ()
         for name, value in attrs:
             if name == "class" and value:
@@ -103,11 +118,12 @@ class _TreeBuilder(HTMLParser):
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
+        # A slash closes no element: only void elements have no content.
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_ELEMENTS and self.stack[-1].tag == tag:
-            self.stack.pop()
 
     def handle_endtag(self, tag):
+        if self.stack[-1].tag in TEXT_ONLY and tag != self.stack[-1].tag:
+            return self.handle_data(f"</{tag}>")
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 self._close_to(i)

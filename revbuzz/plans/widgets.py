@@ -69,19 +69,23 @@ def activity_series_align(spark: SparkSession, data_dir: str, tz: str = "UTC") -
     return align(read_table(spark, data_dir, "activity_snapshots", "snapshot_id", "body"), tz)
 
 
+def has_bad_value(sources: Column) -> Column:
+    """Whether a series lacks its points or a point's count is no number."""
+    return F.exists(sources, lambda s: F.coalesce(
+        F.exists(s["mentions"], lambda m: to_int(m["mention"]).isNull()), F.lit(True)))
+
+
 def snapshot_status(sources: Column) -> Column:
     """First failing check of an activity snapshot, or 'ok'."""
     names = F.transform(sources, lambda s: s["source"])
     first_times = F.transform(F.get(sources, 0)["mentions"], lambda m: m["dateTime"])
     uneven = F.exists(sources, lambda s: ~F.transform(s["mentions"], lambda m: m["dateTime"])
                       .eqNullSafe(first_times))
-    bad_value = F.exists(sources, lambda s: F.coalesce(
-        F.exists(s["mentions"], lambda m: to_int(m["mention"]).isNull()), F.lit(True)))
     return (F.when(sources.isNull(), "bad_json")
             .when(F.size(sources) == 0, "no_sources")
             .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_source")
             .when(uneven, "uneven")
-            .when(bad_value, "bad_value")
+            .when(has_bad_value(sources), "bad_value")
             .otherwise("ok"))
 
 
@@ -111,7 +115,8 @@ def latest_snapshot_per_keyword(spark: SparkSession, data_dir: str) -> DataFrame
     """Per keyword, the newest activity snapshot that decodes cleanly."""
     a = _activity(spark, data_dir, "keyword", "captured_at")
     status = snapshot_status(F.col("sources"))
-    clean = a.where(status.isin("ok", "uneven"))
+    # The status names only the first fault found, so values are checked on their own.
+    clean = a.where(status.isin("ok", "uneven") & ~has_bad_value(F.col("sources")))
     values = F.flatten(F.transform("sources", lambda s: F.transform(s["mentions"], lambda m: to_int(m["mention"]))))
     total = F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
     row = F.struct("snapshot_id", "captured_at", F.size("sources").alias("n_sources"), total.alias("total"))
@@ -159,16 +164,21 @@ def sentiment_stack(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("start") + F.col("share")).alias("end"))
 
 
+OTHER_SOURCES = "sources without a column"
+
+
 def pivot_daily(counts: DataFrame, sources: list[str], value: str, day_col: str = "days",
                 source_col: str = "source", keys: list[str] | None = None) -> DataFrame:
     """Long (day, source, value) to wide: a column per source plus the total.
 
-    The source list is given, so the pivot needs no extra job to find it and
-    the column order is fixed. Missing cells are null; the total skips them.
+    Missing cells are null. The total counts every source, also those that
+    `sources` does not name and that so have no column.
     """
     keys = keys or []
-    wide = counts.groupBy(*keys, day_col).pivot(source_col, sources).agg(F.sum(value))
-    total = sum((F.coalesce(F.col(f"`{s}`"), F.lit(0)) for s in sources), F.lit(0))
+    named = F.when(F.col(source_col).isin(sources), F.col(source_col)).otherwise(OTHER_SOURCES)
+    wide = (counts.withColumn(source_col, named).groupBy(*keys, day_col)
+            .pivot(source_col, [*sources, OTHER_SOURCES]).agg(F.sum(value)))
+    total = sum((F.coalesce(F.col(f"`{s}`"), F.lit(0)) for s in [*sources, OTHER_SOURCES]), F.lit(0))
     wide = wide.withColumn(TOTAL_COLUMN, total.cast("bigint"))
     renamed = [F.col(f"`{s}`").alias(SOURCE_RENAMES.get(s, s)) for s in sources]
     return wide.select(*keys, day_col, *renamed, F.col(f"`{TOTAL_COLUMN}`"))
@@ -188,7 +198,11 @@ def daily_mentions(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KE
                    "country", "language", "content")
     kept = M.first_deliveries_where(m, M.facet_predicate() & M.keyword_predicate(keyword), "ts", "source")
     counts = daily_mention_counts(kept, tz)
-    return pivot_daily(counts, sources or MENTION_SOURCES, "mentions")
+    if sources is None:
+        # Names of sources, a handful, come from one narrow column; the usual ones keep their order.
+        seen = {r.source for r in m.select("source").distinct().collect()} - {None}
+        sources = MENTION_SOURCES + sorted(seen - set(MENTION_SOURCES))
+    return pivot_daily(counts, sources, "mentions")
 
 
 def activity_daily_table(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
@@ -309,6 +323,6 @@ LATEST_SNAPSHOT_PER_KEYWORD_SQL = _STATUS_SQL + """, k AS (
   SELECT keyword, snapshot_id, captured_at, len(series)::INTEGER AS n_sources,
     list_sum(list_transform(flatten(list_transform(series, lambda s: json_extract_string(s, '$.mentions[*].mention'))),
              lambda v: TRY_CAST(trunc(TRY_CAST(v AS DECIMAL(38, 9))) AS BIGINT)))::BIGINT AS total
-  FROM st WHERE status IN ('ok', 'uneven')
+  FROM st WHERE status IN ('ok', 'uneven') AND NOT list_bool_or(bad)
   QUALIFY row_number() OVER (PARTITION BY keyword ORDER BY captured_at DESC, snapshot_id) = 1)
 SELECT * FROM k"""

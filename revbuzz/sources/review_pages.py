@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from revbuzz.functions.payload import strict_json
 from revbuzz.functions.numbers import to_int
 from revbuzz.functions.text import WS
 
@@ -47,7 +48,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     column is dropped once decoded.
     """
     payload = jsonp_payload(F.col("body"))
-    q0 = F.from_json(payload, PAGE_SCHEMA)["BatchedResults"]["q0"]
+    q0 = strict_json(payload, PAGE_SCHEMA)["BatchedResults"]["q0"]
     d = (pages.withColumn("__payload", payload)
          .withColumn("__q0", F.when(F.col("status") == 200, q0)))
     results = F.col("__q0.Results")

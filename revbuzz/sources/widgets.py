@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from revbuzz.functions.payload import strict_json
+
 POINT = StructType([StructField("dateTime", StringType()), StructField("mention", StringType())])
 SERIES = StructType([StructField("source", StringType()), StructField("mentions", ArrayType(POINT))])
 ACTIVITY_SCHEMA = StructType([StructField("query1", StructType([
@@ -26,12 +28,12 @@ SENTIMENT_SCHEMA = StructType([StructField("query1", ArrayType(SENTIMENT_ROW))])
 
 def activity_sources(body: Column) -> Column:
     """query1.sources as an array of series; null unless the body is JSON with that array."""
-    return F.from_json(body, ACTIVITY_SCHEMA)["query1"]["sources"]
+    return strict_json(body, ACTIVITY_SCHEMA)["query1"]["sources"]
 
 
 def sentiment_rows(body: Column) -> Column:
     """query1 as an array of sentiment rows; null unless the body is JSON with that array."""
-    return F.from_json(body, SENTIMENT_SCHEMA)["query1"]
+    return strict_json(body, SENTIMENT_SCHEMA)["query1"]
 
 
 def share(c: Column) -> Column:

@@ -9,15 +9,18 @@ that is idempotent when a batch is replayed after a failure.
 - ingest: the clean mention table, each mention_id once, from its first
   delivery (an anti-join against the table's partitions for the batch's
   posting days keeps later copies out, however late).
-- daily counts / hourly volume: watermarked event-time window aggregations
-  over the clean stream (each mention once). A mention counts when its first
-  delivery arrived within the allowed lateness of its posting time; late
-  ones are recorded apart. Emitted rows are written under their batch id (a
-  replay overwrites the same folder) and the latest value per window wins.
+- daily counts / hourly volume: each micro-batch of the clean stream (every
+  mention once) writes its counts per window under its batch id (a replay
+  overwrites the same folder), and readers add them up. A mention counts when
+  its first delivery arrived within the allowed lateness of its posting time;
+  late ones are recorded apart. No watermark is involved, so the order in
+  which the clean table's files are read does not matter.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
@@ -86,72 +89,49 @@ def _on_time(lateness_hours: int):
     return F.col("ingested_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness_hours} HOURS")
 
 
-def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its batch id.
+def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool,
+           summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """Write each micro-batch, summarised, under its batch id.
 
     The folder belongs to this job: a batch replayed after a failure replaces
     only what the same batch wrote before, which keeps the output exact.
     """
-    df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, output_mode: str, available_now: bool):
-    writer = (df.writeStream.outputMode(output_mode)
-              .foreachBatch(lambda batch, bid: _write_batch(batch, out_dir, bid))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def windowed_counts(clean: DataFrame, window: str, lateness_hours: int) -> DataFrame:
-    """Counted mentions per source and event-time window, on a stream.
-
-    A mention counts when its first delivery arrived within `lateness_hours`
-    of its posting time. The watermark (latest posting time seen minus the
-    lateness) bounds the state: a window's state is dropped once the
-    watermark passes its end. Because deliveries arrive in order, a counted
-    mention is never behind the watermark.
-    """
-    counted = clean.where(_on_time(lateness_hours)).withWatermark("ts", f"{lateness_hours} hours")
-    agg = counted.groupBy("source", F.window("ts", window).alias("w")).agg(
-        F.count(F.lit(1)).alias("mentions"), F.collect_set("username").alias("__users"))
-    return agg.select("source", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "mentions", F.size("__users").cast("bigint").alias("authors"))
+def _accounts_per_window(window: str) -> Callable[[DataFrame], DataFrame]:
+    """Mentions per source, window and account; such counts of several batches add up."""
+    return lambda batch: (batch.groupBy("source", F.window("ts", window).alias("w"), "username").count()
+                          .select("source", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                  "username", F.col("count").alias("mentions")))
 
 
 def start_hourly_volume(spark: SparkSession, table_dir: str, out_dir: str, checkpoint_dir: str,
-                        lateness_hours: int = 1, output_mode: str = "update", available_now: bool = True):
-    """Hourly volume per source; 'update' emits changed windows, 'append' each window once final."""
-    counts = windowed_counts(read_clean(spark, table_dir), "1 hour", lateness_hours)
-    return _start(counts, out_dir, checkpoint_dir, output_mode, available_now)
+                        lateness_hours: int = 1, available_now: bool = True):
+    """Hourly volume per source of mentions that arrived in time; read it with `hourly_volume`."""
+    counted = read_clean(spark, table_dir).where(_on_time(lateness_hours))
+    return _start(counted, out_dir, checkpoint_dir, available_now, _accounts_per_window("1 hour"))
 
 
 def start_daily_counts(spark: SparkSession, table_dir: str, out_dir: str, checkpoint_dir: str,
-                       lateness_hours: int = 24, output_mode: str = "update", available_now: bool = True):
-    """Daily counts per source (two queries: watermarked counts, and late mentions).
-
-    With output_mode 'append' a day is emitted exactly once, when the
-    watermark passes its end, i.e. when it can no longer change.
-    """
+                       lateness_hours: int = 24, available_now: bool = True):
+    """Daily counts per source in two queries: mentions in time, and late ones; read them with `daily_counts`."""
     clean = read_clean(spark, table_dir)
-    counts = windowed_counts(clean, "1 day", lateness_hours).select(
-        "source", utc_day("window_start").alias("day"), "mentions")
     late = (clean.where(~_on_time(lateness_hours)).withColumn("day", utc_day("ts"))
             .select("source", "day", "mention_id"))
-    return (_start(counts, f"{out_dir}/counted", f"{checkpoint_dir}/counted", output_mode, available_now),
-            _start(late, f"{out_dir}/late", f"{checkpoint_dir}/late", "append", available_now))
-
-
-def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The value of each key from the latest batch that emitted it."""
-    values = [c for c in rows.columns if c not in keys + ["batch_id"]]
-    g = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
-    return g.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+    return (_start(clean.where(_on_time(lateness_hours)), f"{out_dir}/counted", f"{checkpoint_dir}/counted", available_now,
+                   _accounts_per_window("1 day")),
+            _start(late, f"{out_dir}/late", f"{checkpoint_dir}/late", available_now))
 
 
 def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final daily counts: latest counted value per day, plus late mentions not counted."""
-    counted = _latest_per_key(spark.read.parquet(f"{out_dir}/counted"), ["source", "day"])
+    """Mentions counted per source and day, plus the late ones not counted."""
+    counted = (spark.read.parquet(f"{out_dir}/counted").withColumn("day", utc_day("window_start"))
+               .groupBy("source", "day").agg(F.sum("mentions").alias("mentions")))
     late = (spark.read.parquet(f"{out_dir}/late").groupBy("source", "day")
             .agg(F.count_distinct("mention_id").alias("dropped_late")))
     out = counted.join(late, ["source", "day"], "left")
@@ -160,6 +140,8 @@ def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final hourly volume: the latest emitted value of every window."""
-    return _latest_per_key(spark.read.parquet(out_dir), ["source", "window_start"]).select(
-        "source", "window_start", "window_end", "mentions", "authors")
+    """Mentions and distinct accounts of every source and hour."""
+    accounts = (spark.read.parquet(out_dir).groupBy("source", "window_start", "window_end", "username")
+                .agg(F.sum("mentions").alias("mentions")))
+    return accounts.groupBy("source", "window_start", "window_end").agg(
+        F.sum("mentions").alias("mentions"), F.count("username").alias("authors"))

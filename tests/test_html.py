@@ -1,5 +1,7 @@
 """HTML extraction on made-up pages with the awkward cases saved pages carry."""
 
+import pytest
+
 from revbuzz.functions.html import first_class_text, records
 from revbuzz.plans.html import MENTION_FIELDS, RECORD_CLASS, RECORD_TAG
 from revbuzz.sources.html_records import html_records
@@ -43,3 +45,16 @@ def test_html_records_on_spark(spark):
     rows = sorted(tuple(r) for r in out.collect())
     assert [(r[0], r[1]) for r in rows] == [(1, 0), (1, 1)]
     assert rows[0][2:] == ("user1", "Fast & light \U0001F4F6 café", "US", "7", "09:15", "2017-06-07")
+
+
+@pytest.mark.parametrize("html,text", [
+    ('<ul><li class="ad">a<ul><li>b</li></ul>c</li></ul>', "abc"),
+    ('<dl><dt class="ad">a<dl><dt>b</dl>c</dl>', "abc"),
+    ('<table><tr><td class="ad">one<td>two</table>', "one"),
+    ('<select><option class="ad">one<option>two</select>', "one"),
+    ('<span class="ad"/>bob</span>', "bob"),
+    ('<title><div class="ad">x</div></title><p class="ad">y', "y"),
+    ('<textarea><div class="ad">x</div></textarea><p class="ad">y', "y"),
+])
+def test_tree_follows_html_rules(html, text):
+    assert first_class_text(html, "ad") == text
