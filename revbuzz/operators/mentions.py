@@ -104,9 +104,6 @@ def mention_terms(mentions: DataFrame) -> DataFrame:
     return exploded.groupBy("mention_id", "term").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-BROADCAST_DEVICE_LIMIT = 200_000
-
-
 def device_mentions(mentions: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """(mention_id, Device, *carry) for every catalogue device a mention names.
 
@@ -117,18 +114,13 @@ def device_mentions(mentions: DataFrame, products: DataFrame, carry: tuple[str,
     the devices' first terms, and only those pairs are checked with the exact
     pattern; no mention is paired with every device.
 
-    The device list is counted first. Within BROADCAST_DEVICE_LIMIT it is
-    broadcast and the check runs in the same pass as the term explode (one
-    scan, no shuffle of candidate rows). Beyond it, terms are joined without
-    the text and the text is joined back for the check.
+    A device whose name holds no letter or digit has no term; such devices
+    share an empty one that every mention has. The catalogue is joined without
+    a hint: Spark broadcasts it while its measured size is small, and the check
+    then runs in the same pass as the scan.
     """
-    devices = (products.select("Device").distinct()
-               .withColumn("__key", first_term("Device")).where(F.col("__key").isNotNull()))
+    devices = products.select("Device").distinct().withColumn("__key", F.coalesce(first_term("Device"), F.lit("")))
     texts = mentions.select("mention_id", "content", *carry)
     exact = contains_whole_word_col(F.col("content"), F.col("Device"))
-    if devices.count() <= BROADCAST_DEVICE_LIMIT:
-        keyed = texts.withColumn("__key", F.explode(F.array_distinct(terms("content"))))
-        return keyed.join(F.broadcast(devices), "__key").where(exact).select("mention_id", "Device", *carry)
-    keys = texts.select("mention_id", F.explode(F.array_distinct(terms("content"))).alias("__key"))
-    candidates = keys.join(devices, "__key").select("mention_id", "Device")
-    return candidates.join(texts, "mention_id").where(exact).select("mention_id", "Device", *carry)
+    keyed = texts.withColumn("__key", F.explode(F.array_append(F.array_distinct(terms("content")), F.lit(""))))
+    return keyed.join(devices, "__key").where(exact).select("mention_id", "Device", *carry)

@@ -297,12 +297,14 @@ def approx_daily_unique_authors(spark: SparkSession, data_dir: str, lg_config_k:
     about 0.8% standard error). Small groups stay in the sketch's exact
     coupon mode, so low counts do not suffer the register collisions of a
     dense estimator. Repeated rows do not change a distinct count, so no
-    dedupe pass is needed; the exact mention count rides in the same pass.
+    dedupe pass is needed. The exact mention count is an aggregation of its
+    own: beside a distinct count, Spark would build a sketch per mention.
     """
-    m = read_table(spark, data_dir, "mentions", "mention_id", "ts", "source", "username")
-    return (m.withColumn("day", utc_day("ts")).groupBy("source", "day").agg(
-        F.count_distinct("mention_id").alias("mentions"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_config_k)).cast("double").alias("authors_estimate")))
+    m = read_table(spark, data_dir, "mentions", "mention_id", "ts", "source", "username").withColumn("day", utc_day("ts"))
+    counts = m.groupBy("source", "day").agg(F.count_distinct("mention_id").alias("mentions"))
+    authors = m.groupBy("source", "day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_config_k)).cast("double").alias("authors_estimate"))
+    return counts.join(authors, ["source", "day"])
 
 
 APPROX_DAILY_UNIQUE_AUTHORS_SQL = """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revbuzz.functions.payload import strict_json
+from revbuzz.operators.mentions import device_mentions
 from revbuzz.plans.widgets import latest_snapshot_per_keyword, pivot_daily
 from revbuzz.sources.tables import read_table
 from revbuzz.streaming import mentions as S
@@ -40,3 +41,10 @@ def test_stream_counts_do_not_depend_on_files(spark, sf001, tmp_path):
     S.start_hourly_volume(spark, f"{tmp_path}/clean", f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
     expected = clean.where("ingested_at <= ts + INTERVAL 1 HOUR").count()
     assert S.hourly_volume(spark, f"{tmp_path}/out").agg(F.sum("mentions")).first()[0] == expected
+
+
+def test_device_without_letters_is_found(spark):
+    mentions = spark.createDataFrame([(1, "the ++ is good"), (2, "a Nova 5, new")], "mention_id long, content string")
+    products = spark.createDataFrame([("++",), ("Nova 5",), ("Nova",)], "Device string")
+    found = device_mentions(mentions, products).collect()
+    assert sorted((r.mention_id, r.Device) for r in found) == [(1, "++"), (2, "Nova"), (2, "Nova 5")]
