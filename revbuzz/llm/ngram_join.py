@@ -12,8 +12,9 @@ sets. The result is every document's component over these links.
 4. Sets derive their answers from a highly similar one: every set is first
    compared with the leader of its lists, the set with the fewest rarer
    shingles. Members linked to it share its component, so no pair among them is
-   looked at again. Only pairs between different components remain, and all of
-   them that the lists allow are compared exactly.
+   looked at again. Only pairs between different components remain. Marks of
+   fixed size, one per set, rule out most that differ too much, and all
+   others that the lists allow are compared exactly.
 
 A text that is null, empty or without words has no shingles and links with
 nothing. Repeated rows get equal results; a null id never becomes a component.
@@ -41,6 +42,8 @@ COUNT_SLICES = 64
 FILTER_CELLS = 1 << 22
 # Common shingles that a candidate pair must have among its indexed ones.
 MATCHES = 3
+# Bits that each tell whether an odd number of a set's shingles fall into their cell.
+MARKS = 256
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
@@ -84,10 +87,13 @@ def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity:
             digests = np.stack([sizes.astype(np.uint64), *(s[ends[1:]] - s[ends[:-1]] for s in sums)], axis=1)
             tokens = ((rarity[_cell(shingles)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8))).astype(np.int64)
             kept = np.minimum(sizes, sizes + (-percent * sizes) // 100 + MATCHES)
+            cells = np.repeat(np.arange(len(sizes)), sizes) * MARKS + (shingles % np.uint64(MARKS)).astype(np.int64)
+            odd = np.bincount(cells, minlength=len(sizes) * MARKS) % 2 == 1
             rare = [np.sort(tokens[a:b])[:k] for a, b, k in zip(ends, ends[1:], kept)]
             yield pa.record_batch({
                 "doc_id": batch["doc_id"].slice(first, stop - first), "n_shingles": pa.array(sizes, pa.int64()),
                 "set_id": binary_array(digests.view(np.uint8).reshape(-1), np.arange(stop - first + 1) * 24),
+                "marks": list_array(np.packbits(odd).view(np.int64), np.arange(stop - first + 1) * (MARKS // 64)),
                 "rare": list_array(np.concatenate(rare), np.concatenate([[0], np.cumsum(kept)]))})
 
 
@@ -123,6 +129,12 @@ def _may_link(percent: int) -> Column:
             & (later + (MATCHES - 1) >= _common_needed(percent, F.col("x.size"), F.col("y.size"))))
 
 
+def _marks_allow(percent: int) -> Column:
+    """Whether x and y differ in few enough marks for a link: every mark in which they differ takes a shingle that only one has."""
+    differ = sum((F.bit_count(F.get("x.marks", F.lit(i)).bitwiseXOR(F.get("y.marks", F.lit(i)))) for i in range(MARKS // 64)), F.lit(0))
+    return differ <= F.col("x.size") + F.col("y.size") - 2 * _common_needed(percent, F.col("x.size"), F.col("y.size"))
+
+
 def _with_enough_matches(entries: DataFrame, percent: int) -> DataFrame:
     """The pairs x, y that meet in as many lists as two linked sets must, with their sizes and last common positions."""
     return (entries.groupBy(F.col("x.member").alias("member"), F.col("y.member").alias("other"), F.col("x.size").alias("a"), F.col("y.size").alias("b"))
@@ -153,9 +165,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rarity = shingle_rarity(docs.select("text"), width)
     signed = docs.mapInArrow(partial(_index, width=width, percent=percent, rarity=rarity),
-                             "doc_id long, n_shingles long, set_id binary, rare array<long>").checkpoint()
+                             "doc_id long, n_shingles long, set_id binary, marks array<long>, rare array<long>").checkpoint()
     sets = (signed.where("n_shingles > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("member"), F.first("n_shingles").alias("size"), F.first("rare").alias("rare"))
+            .agg(F.min("doc_id").alias("member"), F.first("n_shingles").alias("size"), F.first("rare").alias("rare"), F.first("marks").alias("marks"))
             .where("member is not null"))
     entries = sets.select("member", "size", F.posexplode("rare").alias("pos", "token"))
     lists = entries.groupBy("token").agg(F.count("*").alias("length"), F.min("pos").alias("first_pos")).where("length > 1")
@@ -173,15 +185,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     placed = (shared.join(known.withColumnRenamed("node", "member"), "member", "left")
               .withColumn("component", F.coalesce("component", "member")))
     main = placed.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
-    open_lists = placed.join(main.drop("last"), "token").select(
-        "token", "main", F.struct("member", "size", "pos", "component").alias("entry")).checkpoint()
+    open_lists = placed.join(main.drop("last"), "token").join(sets.select("member", "marks"), "member").select(
+        "token", "main", F.struct("member", "size", "pos", "component", "marks").alias("entry")).checkpoint()
     x = open_lists.where("entry.component != main").select("token", "main", F.col("entry").alias("x"))
     y = open_lists.select("token", F.col("entry").alias("y"))
     both = (F.col("x.component") != F.col("y.component")) & (
         (F.col("y.component") == F.col("main")) | (F.col("x.member") < F.col("y.member")))
     # Common shingles come in the same order in both sets, so at most those after the last one found can follow.
     most = F.col("count") + F.least(F.col("a") - F.col("a_pos"), F.col("b") - F.col("b_pos")) - 1
-    pairs = (_with_enough_matches(x.join(y, (x["token"] == y["token"]) & both & _may_link(percent)), percent)
+    pairs = (_with_enough_matches(x.join(y, (x["token"] == y["token"]) & both & _may_link(percent) & _marks_allow(percent)), percent)
              .where(most >= _common_needed(percent, F.col("a"), F.col("b")))
              .select("member", "other").checkpoint())
     if not pairs.isEmpty():
