@@ -38,12 +38,13 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     lines = _lines(docs)
     frequent = (lines.groupBy(*LINE).agg(F.count("site").alias("n"), F.min("site").alias("s"), F.max("site").alias("t"), F.min("holder").alias("keeper"))
                 .where((F.col("n") >= min_sites) & ((F.col("s") != F.col("t")) | (F.lit(min_sites) <= 1))).select(*LINE, "keeper"))
-    candidates = lines.where("site is not null").select("site", *LINE).join(frequent, LINE)
+    # Repeats within a site go first, so that even a line found everywhere has no more rows than sites.
+    candidates = lines.where("site is not null").select("site", *LINE).distinct().join(frequent, LINE)
     spread = (candidates.groupBy(*LINE, "keeper").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"))
               .select(*LINE, "keeper", F.hll_sketch_estimate("sites").alias("estimate")))
     low, high = min_sites * (1 - NEAR) - 1, min_sites * (1 + NEAR) + 1
     near = spread.where(F.col("estimate").between(low, high)).select(*LINE)
-    exact = candidates.join(near, LINE, "left_semi").distinct().groupBy(*LINE, "keeper").count()
+    exact = candidates.join(near, LINE, "left_semi").groupBy(*LINE, "keeper").count()
     return (spread.where(F.col("estimate") > high).select(*LINE, "keeper")
             .unionByName(exact.where(F.col("count") >= min_sites).select(*LINE, "keeper")))
 
