@@ -267,18 +267,24 @@ FROM fe JOIN an USING (crawl_id) LEFT JOIN rc USING (crawl_id) LEFT JOIN di USIN
 def write_review_pages_merge(spark: SparkSession, data_dir: str, table_dir: str, buckets: int = 64) -> None:
     """Upsert the decoded reviews into a table keyed by Id (latest fetch wins).
 
-    Running again over the same pages changes nothing: the reduction keeps,
-    per Id, the row with the latest fetch and the larger sighting counts.
+    The table remembers on which fetches a review was served, and how often on
+    each, so loads of new pages add to the sightings and repeated loads don't.
     """
-    from revbuzz.sources.merge_tables import merge_into
+    from revbuzz.sources.merge_tables import greatest_counts, merge_into, total_count
 
     def reduce(rows: DataFrame) -> DataFrame:
-        cols = [c for c in rows.columns if c not in ("Id", "bucket")]
-        g = rows.groupBy("Id").agg(F.max_by(F.struct(*cols), "last_fetched_at").alias("__r"))
-        out = g.select("Id", *[F.col(f"__r.{c}").alias(c) for c in cols])
-        return out.withColumn("bucket", F.pmod(F.xxhash64("Id"), F.lit(buckets)))
-
-    merged = review_pages_merge(spark, data_dir).withColumn("bucket", F.pmod(F.xxhash64("Id"), F.lit(buckets)))
+        cols = [c for c in rows.columns if c not in ("Id", "bucket", "served", "sightings", "crawls")]
+        g = (rows.groupBy("Id").agg(F.max_by(F.struct(*cols), "last_fetched_at").alias("__r"), F.collect_list("served").alias("served"))
+             .withColumn("served", greatest_counts("served")))
+        crawl_ids = F.array_distinct(F.transform(F.map_keys("served"), lambda fetch: fetch["crawl_id"]))
+        return g.select("Id", *[F.col(f"__r.{c}").alias(c) for c in cols], "served", total_count("served").alias("sightings"),
+                        F.size(crawl_ids).cast("bigint").alias("crawls"), F.pmod(F.xxhash64("Id"), F.lit(buckets)).alias("bucket"))
+
+    fetches = (unnest_results(_decoded(spark, data_dir).where(F.col("ok"))).groupBy("Id", F.struct("crawl_id", "offset", "fetched_at").alias("fetch")).count()
+               .groupBy("Id").agg(F.map_from_entries(F.collect_list(F.struct("fetch", "count"))).alias("served"))
+               .withColumnRenamed("Id", "served_id"))
+    newest = review_pages_merge(spark, data_dir).withColumn("bucket", F.pmod(F.xxhash64("Id"), F.lit(buckets)))
+    merged = newest.join(fetches, F.col("Id").eqNullSafe(F.col("served_id"))).drop("served_id")
     merge_into(spark, merged, table_dir, "bucket", reduce)
 
 

@@ -363,18 +363,22 @@ def write_mention_ingest(spark: SparkSession, data_dir: str, table_dir: str) ->
     """Merge the clean mention table into `table_dir`, partitioned by UTC posting day.
 
     A mention is one row; reloading the same deliveries (in any batches)
-    keeps the earliest arrival and adds no rows.
+    keeps the earliest arrival and adds no rows. The table remembers the rows
+    of every arrival time, so `copies` adds up over loads of new deliveries.
     """
-    from revbuzz.sources.merge_tables import merge_into
+    from revbuzz.sources.merge_tables import greatest_counts, merge_into, total_count
 
     def reduce(rows: DataFrame) -> DataFrame:
-        others = [c for c in rows.columns if c not in ("mention_id", "first_ingested_at", "copies", "day")]
+        others = [c for c in rows.columns if c not in ("mention_id", "first_ingested_at", "copies", "arrivals", "day")]
         g = rows.groupBy("mention_id").agg(
             F.min_by(F.struct(*others), "first_ingested_at").alias("__m"),
-            F.min("first_ingested_at").alias("first_ingested_at"), F.max("copies").alias("copies"))
-        out = g.select("mention_id", "first_ingested_at", "copies", *[F.col(f"__m.{c}").alias(c) for c in others])
+            F.min("first_ingested_at").alias("first_ingested_at"), F.collect_list("arrivals").alias("arrivals"))
+        g = g.withColumn("arrivals", greatest_counts("arrivals")).withColumn("copies", total_count("arrivals"))
+        out = g.select("mention_id", "first_ingested_at", "copies", "arrivals", *[F.col(f"__m.{c}").alias(c) for c in others])
         return (out.withColumn("delay_seconds", whole_seconds_between("ts", "first_ingested_at"))
                 .withColumn("day", utc_day("ts")))
 
-    clean = mention_ingest(spark, data_dir).withColumn("day", utc_day("ts"))
+    arrivals = (read_table(spark, data_dir, "mentions", "mention_id", "ingested_at").groupBy("mention_id", "ingested_at").count()
+                .groupBy("mention_id").agg(F.map_from_entries(F.collect_list(F.struct("ingested_at", "count"))).alias("arrivals")))
+    clean = mention_ingest(spark, data_dir).join(arrivals, "mention_id").withColumn("day", utc_day("ts"))
     merge_into(spark, clean, table_dir, "day", reduce)

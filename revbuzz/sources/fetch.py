@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -51,9 +52,9 @@ def fetch_pages(plan: DataFrame, make_fetch: Callable[[], Callable[[str], tuple[
 
     `make_fetch` is called once per task to build the fetch function (so
     connections or clients are created on the executor, not shipped).
+    `concurrency` tasks fetch at a time, by default one per core of the cluster.
     """
-    if concurrency:
-        plan = plan.repartition(concurrency)
+    plan = plan.repartition(concurrency or plan.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetch = make_fetch()
@@ -77,8 +78,10 @@ def fetch_and_store(plan: DataFrame, make_fetch: Callable[[], Callable[[str], tu
 
     Reading the stored answers back cuts the lineage at the fetch: if an
     executor is lost later, decoding recomputes from storage, never by
-    fetching the pages again.
+    fetching the pages again. Each run stores its answers in a folder of its
+    own below `out_path`, and only these are returned.
     """
     fetched = fetch_pages(plan, make_fetch, max_attempts, backoff_seconds, concurrency)
-    fetched.write.mode("append").parquet(out_path)
-    return plan.sparkSession.read.parquet(out_path)
+    folder = f"{out_path}/fetch={uuid.uuid4().hex}"
+    fetched.write.parquet(folder)
+    return plan.sparkSession.read.parquet(folder)

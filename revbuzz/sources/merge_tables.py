@@ -1,26 +1,49 @@
-"""Keyed Parquet tables updated by merge, safe to re-apply.
+"""Keyed Parquet tables updated by merge, safe to re-apply and to restart.
 
 Plain Parquet has no MERGE, so a merge rewrites only the partitions it
-touches: the incoming rows and the touched partitions' current rows are
-combined, reduced to one row per key, checkpointed (which cuts the lineage
-to the files about to be replaced), and written back with dynamic partition
-overwrite. Re-applying the same rows yields the same table.
+touches. Their new content is first written whole beside the table, below
+`_pending`, which readers of the table do not see; then it replaces the old
+partitions. A job stopped during that replacement loses nothing: the next
+merge starts by repeating it. Re-applying the same rows yields the same table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revbuzz.session import checkpoint_root
+
+def _path(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it takes it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _path(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path.suffix("/_SUCCESS")) or fs.exists(jvm_path)
+    """Whether `path` holds data; what a stopped first write leaves behind does not count."""
+    return any(not name.startswith(("_", ".")) for name in _names(spark, path))
+
+
+def _replace_partitions(spark: SparkSession, staged: str, path: str, partition_col: str) -> None:
+    (spark.read.parquet(f"{staged}/merged").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def _finish_stopped_merges(spark: SparkSession, path: str, partition_col: str) -> None:
+    for name in _names(spark, f"{path}/_pending"):
+        staged = f"{path}/_pending/{name}"
+        if "_SUCCESS" in _names(spark, f"{staged}/merged") and "_APPLIED" not in _names(spark, staged):
+            _replace_partitions(spark, staged, path, partition_col)
+            fs, mark = _path(spark, f"{staged}/_APPLIED")
+            fs.create(mark).close()
 
 
 def merge_into(spark: SparkSession, incoming: DataFrame, path: str, partition_col: str,
@@ -28,16 +51,35 @@ def merge_into(spark: SparkSession, incoming: DataFrame, path: str, partition_co
     """Merge `incoming` into the table at `path`, partitioned by `partition_col`.
 
     `reduce` turns the union of current and incoming rows into one row per
-    key; it must be idempotent (reducing twice changes nothing).
+    key; it must be idempotent (reducing twice changes nothing). One merge may
+    write to a table at a time.
     """
-    checkpoint_root(spark)
-    incoming = incoming.checkpoint(eager=True)
-    if table_exists(spark, path):
-        touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
-        current = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
-        combined = current.unionByName(incoming.select(*current.columns))
-    else:
+    _finish_stopped_merges(spark, path, partition_col)
+    staged = f"{path}/_pending/{uuid.uuid4().hex}"
+    incoming.write.parquet(f"{staged}/incoming")
+    incoming = spark.read.parquet(f"{staged}/incoming")
+    touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+    if touched:
         combined = incoming
-    merged = reduce(combined).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+        if table_exists(spark, path):
+            inside = F.col(partition_col).isin([v for v in touched if v is not None])
+            current = spark.read.parquet(path).where(inside | F.col(partition_col).isNull() if None in touched else inside)
+            combined = current.unionByName(incoming.select(*current.columns))
+        # Few files per partition, and several tasks for a large one.
+        reduce(combined).hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(f"{staged}/merged")
+        _replace_partitions(spark, staged, path, partition_col)
+        # Without this file the folder no longer counts as a merge to finish.
+        fs, ready = _path(spark, f"{staged}/merged/_SUCCESS")
+        fs.delete(ready, False)
+    fs, folder = _path(spark, staged)
+    fs.delete(folder, True)
+
+
+def greatest_counts(maps: Column | str) -> Column:
+    """From an array of maps to counts, one map with the greatest count of every key."""
+    maps = F.col(maps) if isinstance(maps, str) else maps
+    return F.aggregate(maps, F.get(maps, F.lit(0)), lambda a, b: F.map_zip_with(a, b, lambda _, x, y: F.greatest(x, y)))
+
+
+def total_count(counts: str) -> Column:
+    return F.aggregate(F.map_values(counts), F.lit(0).cast("bigint"), lambda total, n: total + n)

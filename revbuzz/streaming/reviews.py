@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from revbuzz.operators.reviews import current_reviews
 from revbuzz.sources.merge_tables import merge_into
 
 REVIEW_SCHEMA = StructType([
@@ -35,14 +34,18 @@ def id_bucket(n: int = BUCKETS):
 
 
 def _reduce(rows: DataFrame) -> DataFrame:
-    return current_reviews(rows.drop("bucket")).withColumn("bucket", id_bucket())
+    """The latest version per Id, with the modification times of all versions seen."""
+    others = [c for c in rows.columns if c not in ("Id", "modified", "versions", "bucket")]
+    merged = rows.groupBy("Id").agg(F.max_by(F.struct(*others), "LastModificationTime").alias("latest"),
+                                    F.array_distinct(F.flatten(F.collect_set("modified"))).alias("modified"))
+    return merged.select("Id", "latest.*", "modified", F.size("modified").cast("bigint").alias("versions"), id_bucket().alias("bucket"))
 
 
 def merge_review_batch(spark: SparkSession, batch: DataFrame, table_dir: str,
                        columns: list[str] | None = None) -> None:
     """Merge one batch of feed rows into the current-review table by Id."""
     cols = columns or TABLE_COLUMNS
-    incoming = current_reviews(batch.select(*cols)).withColumn("bucket", id_bucket())
+    incoming = _reduce(batch.select(*cols, F.array("LastModificationTime").alias("modified")))
     merge_into(spark, incoming, table_dir, "bucket", _reduce)
 
 

@@ -16,7 +16,7 @@ def test_current_reviews_merge_twice(spark):
     folder, path = data_dir("sf0.01"), _tmp("current")
     reviews.write_current_reviews(spark, folder, path)
     reviews.write_current_reviews(spark, folder, path)
-    want = reviews.review_upsert(spark, folder).drop("versions")
+    want = reviews.review_upsert(spark, folder)
     assert spark_rows(spark.read.parquet(path).select(*want.columns)) == spark_rows(want)
 
 
