@@ -9,7 +9,7 @@ aggregation on crawl_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revbuzz.functions.text import collapse_whitespace, strip_text
@@ -82,29 +82,38 @@ def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("total_results").alias("announced"))
 
 
-def _announced(decoded: DataFrame, require_total: bool) -> DataFrame:
-    """Per crawl, TotalResults of its good fetch with the earliest fetched_at."""
-    good = decoded.where(F.col("has_total") if require_total else F.col("ok"))
-    return good.groupBy("crawl_id").agg(F.min_by("total_results", "fetched_at").alias("announced"))
+def _crawl_totals(decoded: DataFrame, good: str) -> DataFrame:
+    """Per crawl: its fetches, and what its good ones (boolean column `good`) announced and served.
 
-
-def _received(used: DataFrame) -> DataFrame:
-    ids = used.select("crawl_id", F.explode("results").alias("__r")).select(
-        "crawl_id", F.col("__r.Id").alias("Id"))
-    return ids.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("received"),
-                                       F.count_distinct("Id").alias("distinct_ids"))
+    Pages are read and decoded once: first each (crawl, offset) is reduced to
+    the Ids of its latest good fetch, then the crawl is summed over these. The
+    facts of a page count at its first Id only.
+    """
+    fetched_at = F.when(F.col(good), F.col("fetched_at"))
+    pages = decoded.groupBy("crawl_id", "offset").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(~F.col(good), 1)).alias("bad"),
+        F.min(F.when(F.col(good), F.struct("fetched_at", "total_results"))).alias("earliest"),
+        F.max_by(F.col("results.Id"), fetched_at).alias("ids"))
+    served = pages.select("*", F.posexplode_outer("ids").alias("pos", "Id"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    return served.groupBy("crawl_id").agg(
+        F.sum(F.when(first, F.col("rows"))).alias("fetches"), F.sum(F.when(first, F.col("bad"))).alias("failed"),
+        F.count(F.when(first & (F.col("rows") > 1), 1)).alias("retried_offsets"),
+        F.min("earliest")["total_results"].alias("announced"),
+        F.collect_set(F.when(first & F.col("earliest").isNotNull(), F.col("offset"))).alias("good_offsets"),
+        F.count("pos").alias("received"), F.count_distinct("Id").alias("distinct_ids"))
+
+
+def _missing_offsets() -> Column:
+    """The offsets below a crawl's announced total that have no good fetch."""
+    return F.array_except(expected_offsets(F.col("announced"), PAGE_SIZE), F.col("good_offsets"))
 
 
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl: announced total against reviews received, and completeness."""
-    decoded = _decoded(spark, data_dir)
-    used = used_pages(decoded)
-    pages = used.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("pages"))
-    out = _announced(decoded, False).join(_received(used), "crawl_id", "left").join(pages, "crawl_id")
-    return out.select("crawl_id", "announced",
-                      F.coalesce("received", F.lit(0)).alias("received"),
-                      F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"), "pages",
-                      (F.coalesce("received", F.lit(0)) >= F.col("announced")).alias("complete"))
+    crawls = _crawl_totals(_decoded(spark, data_dir), "ok").withColumn("pages", F.size("good_offsets").cast("bigint"))
+    return crawls.where("pages > 0").select("crawl_id", "announced", "received", "distinct_ids", "pages",
+                                            (F.col("received") >= F.col("announced")).alias("complete"))
 
 
 def crawl_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,45 +124,19 @@ def crawl_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.where(F.col("times") > 1)
 
 
-def _missing(decoded: DataFrame, announced: DataFrame) -> DataFrame:
-    """(crawl_id, offset, announced) of expected offsets with no good fetch."""
-    done = decoded.where(F.col("has_total")).select("crawl_id", "offset").distinct()
-    expected = announced.select("crawl_id", "announced",
-                                F.explode(expected_offsets(F.col("announced"), PAGE_SIZE)).alias("offset"))
-    return expected.join(done, ["crawl_id", "offset"], "left_anti")
-
-
 def crawl_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets each crawl still lacks a good stored answer for."""
-    decoded = _decoded(spark, data_dir)
-    crawls = decoded.select("crawl_id").distinct()
-    announced = crawls.join(_announced(decoded, True), "crawl_id", "left")
-    return _missing(decoded, announced).select("crawl_id", "offset",
-                                                F.col("announced").alias("announced_total"))
+    return _crawl_totals(_decoded(spark, data_dir), "has_total").select(
+        "crawl_id", F.explode(_missing_offsets()).alias("offset"), F.col("announced").alias("announced_total"))
 
 
 def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per crawl: fetches, failures, retries, duplicates, gaps."""
-    decoded = _decoded(spark, data_dir)
-    per_offset = decoded.groupBy("crawl_id", "offset").agg(
-        F.count(F.lit(1)).alias("__rows"), F.count(F.when(~F.col("has_total"), 1)).alias("__failed"))
-    fetches = per_offset.groupBy("crawl_id").agg(
-        F.sum("__rows").alias("fetches"), F.sum("__failed").alias("failed"),
-        F.count(F.when(F.col("__rows") > 1, 1)).alias("retried_offsets"))
-    announced = _announced(decoded, True)
-    received = _received(used_pages(decoded, require_total=True))
-    missing = (_missing(decoded, announced).groupBy("crawl_id")
-               .agg(F.count(F.lit(1)).alias("missing_pages")))
-    out = (fetches.join(announced, "crawl_id", "left").join(received, "crawl_id", "left")
-           .join(missing, "crawl_id", "left"))
-    received_n = F.coalesce("received", F.lit(0))
-    return out.select(
-        "crawl_id", F.col("fetches").cast("bigint"), F.col("failed").cast("bigint"), "retried_offsets",
-        "announced", received_n.alias("received"),
-        (received_n - F.coalesce("distinct_ids", F.lit(0))).alias("duplicate_sightings"),
-        F.when(F.col("announced").isNull(), F.lit(0)).otherwise(F.coalesce("missing_pages", F.lit(0)))
-        .cast("bigint").alias("missing_pages"),
-        F.coalesce(received_n >= F.col("announced"), F.lit(False)).alias("complete"))
+    missing = F.when(F.col("announced").isNull(), F.lit(0)).otherwise(F.size(_missing_offsets()))
+    return _crawl_totals(_decoded(spark, data_dir), "has_total").select(
+        "crawl_id", "fetches", "failed", "retried_offsets", "announced", "received",
+        (F.col("received") - F.col("distinct_ids")).alias("duplicate_sightings"), missing.cast("bigint").alias("missing_pages"),
+        F.coalesce(F.col("received") >= F.col("announced"), F.lit(False)).alias("complete"))
 
 
 def review_pages_merge(spark: SparkSession, data_dir: str) -> DataFrame:

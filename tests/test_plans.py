@@ -1,5 +1,7 @@
 """Physical plans: limits before shuffles, pushdown and pruning, Python only for HTML."""
 
+import pytest
+
 from compare import data_dir
 from revbuzz.plans import crawls, html, mentions, reviews, widgets
 
@@ -35,3 +37,8 @@ def test_python_runs_only_for_html(spark):
 
 def test_small_catalogue_is_broadcast(spark):
     assert "BroadcastHashJoin" in _plan(reviews.device_lookup(spark, data_dir("sf0.01")))
+
+
+@pytest.mark.parametrize("report", [crawls.crawl_audit, crawls.crawl_completeness, crawls.crawl_resume_plan])
+def test_crawl_reports_read_pages_once(spark, report):
+    assert _plan(report(spark, data_dir("sf0.01"))).count("FileScan parquet") == 1
