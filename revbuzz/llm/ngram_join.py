@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from revbuzz.llm.batches import binary_array, list_array, text_blocks
 from revbuzz.llm.components import connected_components
 from revbuzz.llm.shingles import mix, shingle_sets
-from revbuzz.session import checkpoint_root
+from revbuzz.session import scratch_dir
 
 # Shingle counts are kept in 2**COUNT_BITS cells, whatever the size of the input.
 COUNT_BITS = 20
@@ -117,6 +117,13 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray, nam
                                              names=names)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """`df` written as Parquet below the shared checkpoint folder and read again: computed once, compressed, and of known size for later joins."""
+    folder = scratch_dir(df.sparkSession, "ngrams")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _common_needed(percent: int, size: Column, other: Column) -> Column:
     """The fewest common shingles of two linked sets of these sizes."""
     return F.ceil(percent * (size + other) / (100 + percent))
@@ -152,7 +159,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     common = F.size(F.array_intersect("a", "b"))
     return (pairs.select("member", "other").join(sets("member", "a"), "member").join(sets("other", "b"), "other")
             .where(100 * common >= percent * (F.size("a") + F.size("b") - common))
-            .select("member", "other").checkpoint())
+            .select("member", "other").transform(_stored))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -161,24 +168,27 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     `docs` needs an integer `doc_id` and a `text`; other columns are not read.
     component_id is the smallest doc_id reachable over links, the row's own included.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rarity = shingle_rarity(docs.select("text"), width)
     signed = docs.mapInArrow(partial(_index, width=width, percent=percent, rarity=rarity),
-                             "doc_id long, n_shingles long, set_id binary, marks array<long>, rare array<long>").checkpoint()
+                             "doc_id long, n_shingles long, set_id binary, marks array<long>, rare array<long>").transform(_stored)
     sets = (signed.where("n_shingles > 0").groupBy("set_id")
             .agg(F.min("doc_id").alias("member"), F.first("n_shingles").alias("size"), F.first("rare").alias("rare"), F.first("marks").alias("marks"))
             .where("member is not null"))
     entries = sets.select("member", "size", F.posexplode("rare").alias("pos", "token"))
-    lists = entries.groupBy("token").agg(F.count("*").alias("length"), F.min("pos").alias("first_pos")).where("length > 1")
-    shared = entries.join(lists.drop("length"), "token").checkpoint()
+    lists = (entries.groupBy("token").agg(F.min("pos").alias("first_pos"), F.min("size").alias("least"), F.min("member").alias("a"), F.max("member").alias("b"))
+             .where("a < b").drop("a", "b"))
+    # An entry too far back for a link with even the smallest set that its list offers is skipped here.
+    partner = F.greatest(F.col("least"), percent * F.col("size") / 100)
+    shared = _stored(entries.join(lists, "token").where(F.col("size") - F.col("pos") + (MATCHES - 1) >= _common_needed(percent, F.col("size"), partner))
+                     .drop("least"))
 
     leaders = (shared.where("pos = first_pos").groupBy("token").agg(F.min(F.struct("pos", "size", "member")).alias("y")))
     with_leader = (shared.join(leaders, "token").select("token", F.struct("member", "size", "pos").alias("x"), "y")
                    .where((F.col("x.member") != F.col("y.member")) & _may_link(percent)))
     nearest = (_with_enough_matches(with_leader, percent)
                .groupBy("member").agg(F.max(F.struct("count", -F.col("other"), "other")).alias("best"))
-               .select("member", "best.other").checkpoint())
+               .select("member", "best.other").transform(_stored))
     links = _linked(nearest, docs, width, percent)
     known = connected_components(links, "member", "other")
 
@@ -186,7 +196,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
               .withColumn("component", F.coalesce("component", "member")))
     main = placed.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
     open_lists = placed.join(main.drop("last"), "token").join(sets.select("member", "marks"), "member").select(
-        "token", "main", F.struct("member", "size", "pos", "component", "marks").alias("entry")).checkpoint()
+        "token", "main", F.struct("member", "size", "pos", "component", "marks").alias("entry")).transform(_stored)
     x = open_lists.where("entry.component != main").select("token", "main", F.col("entry").alias("x"))
     y = open_lists.select("token", F.col("entry").alias("y"))
     both = (F.col("x.component") != F.col("y.component")) & (
@@ -195,7 +205,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     most = F.col("count") + F.least(F.col("a") - F.col("a_pos"), F.col("b") - F.col("b_pos")) - 1
     pairs = (_with_enough_matches(x.join(y, (x["token"] == y["token"]) & both & _may_link(percent) & _marks_allow(percent)), percent)
              .where(most >= _common_needed(percent, F.col("a"), F.col("b")))
-             .select("member", "other").checkpoint())
+             .select("member", "other").transform(_stored))
     if not pairs.isEmpty():
         more = _linked(pairs, docs, width, percent)
         known = connected_components(links.unionByName(more), "member", "other")
