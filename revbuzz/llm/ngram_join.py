@@ -83,7 +83,7 @@ def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity:
         for first, stop, data, offsets in text_blocks(batch, "text"):
             shingles, ends = shingle_sets(data, offsets, width)
             sizes = np.diff(ends)
-            sums = [np.concatenate([[0], np.cumsum(mix(shingles + np.uint64(k)))]).astype(np.uint64) for k in (1, 2)]
+            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(k)))]) for k in (1, 2)]
             digests = np.stack([sizes.astype(np.uint64), *(s[ends[1:]] - s[ends[:-1]] for s in sums)], axis=1)
             tokens = ((rarity[_cell(shingles)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8))).astype(np.int64)
             kept = np.minimum(sizes, sizes + (-percent * sizes) // 100 + MATCHES)
@@ -142,6 +142,12 @@ def _marks_allow(percent: int) -> Column:
     return differ <= F.col("x.size") + F.col("y.size") - 2 * _common_needed(percent, F.col("x.size"), F.col("y.size"))
 
 
+def _smaller_first(entries: DataFrame) -> DataFrame:
+    """The pairs x, y with the smaller member as x, so that matches from all lists count together."""
+    x, y, ordered = F.col("x"), F.col("y"), F.col("x.member") < F.col("y.member")
+    return entries.select(F.when(ordered, x).otherwise(y).alias("x"), F.when(ordered, y).otherwise(x).alias("y"))
+
+
 def _with_enough_matches(entries: DataFrame, percent: int) -> DataFrame:
     """The pairs x, y that meet in as many lists as two linked sets must, with their sizes and last common positions."""
     return (entries.groupBy(F.col("x.member").alias("member"), F.col("y.member").alias("other"), F.col("x.size").alias("a"), F.col("y.size").alias("b"))
@@ -203,7 +209,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         (F.col("y.component") == F.col("main")) | (F.col("x.member") < F.col("y.member")))
     # Common shingles come in the same order in both sets, so at most those after the last one found can follow.
     most = F.col("count") + F.least(F.col("a") - F.col("a_pos"), F.col("b") - F.col("b_pos")) - 1
-    pairs = (_with_enough_matches(x.join(y, (x["token"] == y["token"]) & both & _may_link(percent) & _marks_allow(percent)), percent)
+    met = x.join(y, (x["token"] == y["token"]) & both & _may_link(percent) & _marks_allow(percent))
+    pairs = (_with_enough_matches(_smaller_first(met), percent)
              .where(most >= _common_needed(percent, F.col("a"), F.col("b")))
              .select("member", "other").transform(_stored))
     if not pairs.isEmpty():

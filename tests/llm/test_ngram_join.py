@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from revbuzz.llm.components import connected_components
-from revbuzz.llm.ngram_join import similar_documents
+from revbuzz.llm.ngram_join import COUNT_BITS, _index, similar_documents
 
 SCHEMA = "doc_id long, text string, component_id string, size int"
 
@@ -60,6 +62,29 @@ def test_classes_equal_all_pairs(spark, rows, width, percent):
     assert got == expected(texts, width, percent)
 
 
+@pytest.mark.parametrize("width,percent,words", [(3, 90, 40), (5, 80, 22)])
+def test_short_copies_that_quote_a_third_text(spark, rows, width, percent, words):
+    rng = random.Random(3)
+    texts = {}
+    for group in range(100):
+        # Made-up words. The quoted text has the smallest id; a longer text has the rest of the copy, so that no part is rarer.
+        copy = [f"w{rng.randrange(10**9)}" for _ in range(words)]
+        quoted, rest = copy[:words // 2], copy[words // 2 - width + 1:]
+        longer = rest + [f"w{rng.randrange(10**9)}" for _ in range(100)]
+        for k, text in enumerate([quoted, copy, [*copy[:-2], "changed", copy[-1]], longer]):
+            texts[4 * group + k] = " ".join(text)
+    docs = rows("doc_id long, text string", *texts.items())
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, width, percent).collect()}
+    assert got == expected(texts, width, percent)
+
+
+def test_equal_sets_have_one_id_wherever_they_stand():
+    texts = [t for i in range(50) for t in ("the same few words again", f"another text, number {i}")]
+    batch = pa.record_batch({"doc_id": pa.array(range(100), pa.int64()), "text": texts})
+    (found,) = _index(iter([batch]), 3, 90, np.zeros(1 << COUNT_BITS, np.uint8))
+    assert len(set(found["set_id"].to_pylist()[::2])) == 1
+
+
 def test_no_rows_and_repeated_rows(spark, rows):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = rows(SCHEMA, (5, "a b c d e f", None, None), (5, "a b c d e f", None, None), (None, "a b c d e f", None, None))
