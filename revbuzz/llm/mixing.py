@@ -3,8 +3,8 @@
 Tokens are summed per cell of source, language and topic. Iterative
 proportional fitting then scales the cells until the mix has the wanted share
 of every source, every language and every topic at once. A document is kept with
-its cell's probability. These are as large as it takes for the sample to hold the
-share of all tokens asked for; a cell with too few tokens for that is kept whole.
+its cell's probability. The scarcest cell, beside what the mix wants of it, is kept
+whole and sets the size of the sample, so that the shares are met.
 
 Values without a target share what the targets leave, in proportion to what they
 have; they form one row of cells, so the table of cells is no larger than the
@@ -58,39 +58,42 @@ def with_topics(docs: DataFrame) -> DataFrame:
 
 
 def rake(tokens: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
-    """Scale a table so that its sums along every axis have the target shares.
+    """Each cell's weight, such that the weighted sums of tokens along every axis have the target shares.
 
     An axis' last entry is for values without a target. Targets of values that have no tokens are left out.
+    A weight is a product of one factor per axis, so cells without tokens have one too.
     """
     total = tokens.sum()
-    fitted = tokens / total if total else tokens.copy()
+    weights = np.ones_like(tokens)
     for _ in range(ROUNDS if total else 0):
         for axis, wanted in enumerate(targets):
             others = tuple(k for k in range(tokens.ndim) if k != axis)
-            has = fitted.sum(axis=others)
+            has = (tokens / total * weights).sum(axis=others)
             goal = np.where(has > 0, wanted, 0)
-            factor = np.divide(goal / max(goal.sum(), 1e-300), has, out=np.zeros_like(has), where=has > 0)
-            fitted *= np.expand_dims(factor, others)
-    return fitted
+            factor = np.divide(goal / max(goal.sum(), 1e-300), has, out=np.ones_like(has), where=has > 0)
+            weights = np.minimum(weights * np.expand_dims(factor, others), 1e300)
+    return weights
 
 
-def chances(tokens: np.ndarray, fitted: np.ndarray, keep: float) -> np.ndarray:
-    """Each cell's probability, in proportion to fitted over present tokens, so that the sample has `keep` of all tokens."""
-    weight = np.divide(fitted, tokens, out=np.zeros_like(tokens), where=tokens > 0)
-    if not weight.any():
+def chances(tokens: np.ndarray, weights: np.ndarray, keep: float | None) -> np.ndarray:
+    """Each cell's probability, in proportion to its weight: as large as it can be without passing 1 where there are tokens.
+
+    With `keep`, the sample has no more than this share of all tokens.
+    """
+    largest = weights[tokens > 0].max(initial=0)
+    if not largest:
         return np.ones_like(tokens)
-    low, high = 0.0, 1 / weight[weight > 0].min()
-    for _ in range(100):
-        middle = (low + high) / 2
-        enough = (tokens * np.minimum(1, middle * weight)).sum() >= keep * tokens.sum()
-        low, high = (low, middle) if enough else (middle, high)
-    return np.minimum(1, high * weight)
+    chance = weights / largest
+    if keep is not None:
+        chance *= min(1, keep * tokens.sum() / (tokens * chance).sum())
+    return np.minimum(1, chance)
 
 
-def calibrated(docs: DataFrame, targets: Mapping[str, Mapping[object, float]], keep: float = 0.6) -> DataFrame:
+def calibrated(docs: DataFrame, targets: Mapping[str, Mapping[object, float]], keep: float | None = None) -> DataFrame:
     """Add `probability` to rows that have `tokens` and the columns named in `targets`.
 
-    `targets` gives, per column, the wanted share of tokens of some or all of its values; `keep` is the sample's share of all tokens.
+    `targets` gives, per column, the wanted share of tokens of some or all of its values.
+    The sample is as large as these shares allow, or has the share `keep` of all tokens if that is less.
     """
     columns = list(targets)
 

@@ -6,6 +6,7 @@ import corpus_pipeline
 from pyspark.sql import functions as F
 
 from revbuzz.llm.mixing import calibrated, with_topics
+from revbuzz.llm.queries import MIX
 from revbuzz.sources.tables import read_table
 
 
@@ -19,6 +20,18 @@ def test_expected_shares_meet_the_targets(spark):
     assert abs(total / docs.agg(F.sum("tokens")).first()[0] - 0.4) < 0.01
 
 
+def test_scarce_values_get_their_share(spark):
+    # One document in 25 is from the source that should have a quarter of the tokens.
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 25 == 0, "src0").otherwise("src1").alias("source"),
+                                    F.get(F.array(*map(F.lit, ["en", "en", "de", "fr", "es", "it", "en"])), (F.col("id") % 7).cast("int")).alias("lang"),
+                                    (F.col("id") % 8).cast("int").alias("topic"), (F.col("id") % 50 + 1).cast("double").alias("tokens"))
+    mixed = calibrated(docs, MIX).withColumn("expected", F.expr("tokens * probability")).toPandas()
+    for column, shares in MIX.items():
+        reached = mixed.groupby(column)["expected"].sum() / mixed["expected"].sum()
+        assert all(abs(reached[value] - share) < 0.001 for value, share in shares.items())
+    assert mixed["probability"].max() == 1
+
+
 def test_odd_rows(rows):
     docs = rows("doc_id long, text string, source string, lang string, topic string", (1, None, None, None, "x"), (None, "", "a", "en", "x"), (2, "wonderful words", "a", None, "x"))
     got = calibrated(with_topics(docs), {"source": {"a": 0.5}, "topic": {0: 0.1}})
