@@ -8,7 +8,7 @@ whole and sets the size of the sample, so that the shares are met.
 
 Values without a target share what the targets leave, in proportion to what they
 have; they form one row of cells, so the table of cells is no larger than the
-product of the targets given. Null is such a value. Texts that are null or empty
+product of the targets given. Null is such a value unless it has a target. Texts that are null or empty
 have no tokens and follow their cell. Choices depend on the id alone, so repeated
 rows stay or go together.
 """
@@ -89,17 +89,26 @@ def chances(tokens: np.ndarray, weights: np.ndarray, keep: float | None) -> np.n
     return np.minimum(1, chance)
 
 
-def calibrated(docs: DataFrame, targets: Mapping[str, Mapping[object, float]], keep: float | None = None) -> DataFrame:
+def _shares(targets: list[float | None], present: np.ndarray) -> np.ndarray:
+    """The wanted shares of an axis: present ones where the target is None, and for values without a target what is left."""
+    fixed = np.append([share if wanted is None else 0.0 for wanted, share in zip(targets, present)], 0.0)
+    given = np.array([wanted or 0.0 for wanted in targets])
+    given = np.where(present > 0, np.append(given, max(0.0, 1 - given.sum())), 0)
+    return fixed + given / max(given.sum(), 1e-300) * (1 - fixed.sum())
+
+
+def calibrated(docs: DataFrame, targets: Mapping[str, Mapping[object, float | None]], keep: float | None = None) -> DataFrame:
     """Add `probability` to rows that have `tokens` and the columns named in `targets`.
 
     `targets` gives, per column, the wanted share of tokens of some or all of its values.
+    A value with the target None keeps its present share, and the other targets divide what remains.
     The sample is as large as these shares allow, or has the share `keep` of all tokens if that is less.
     """
     columns = list(targets)
 
     def place(column: str) -> Column:
         values = list(targets[column])
-        found = F.coalesce(*[F.when(F.col(column) == v, i) for i, v in enumerate(values)], F.lit(len(values)))
+        found = F.coalesce(*[F.when(F.col(column).eqNullSafe(v), i) for i, v in enumerate(values)], F.lit(len(values)))
         return found.alias(f"{column}_place")
 
     placed = docs.select("*", *map(place, columns))
@@ -108,7 +117,8 @@ def calibrated(docs: DataFrame, targets: Mapping[str, Mapping[object, float]], k
     tokens = np.zeros([len(targets[c]) + 1 for c in columns])
     for cell in cells:
         tokens[tuple(cell[p] for p in places)] = cell["tokens"] or 0
-    shares = [np.array([*targets[c].values(), max(0.0, 1 - sum(targets[c].values()))]) for c in columns]
+    present = [tokens.sum(axis=tuple(k for k in range(tokens.ndim) if k != axis)) / max(tokens.sum(), 1e-300) for axis in range(tokens.ndim)]
+    shares = [_shares(list(targets[c].values()), p) for c, p in zip(columns, present)]
     table = F.array(*[F.lit(float(p)) for p in chances(tokens, rake(tokens, shares), keep).reshape(-1)])
     index = F.lit(0)
     for name, size in zip(places, tokens.shape):

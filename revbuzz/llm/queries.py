@@ -13,7 +13,9 @@ from revbuzz.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.tiktoken"
 GOOD = 0.3
 # Wanted shares of tokens; the sources, languages and topics not named share the rest.
-MIX = {"source": {"src0": 0.25}, "lang": {"en": 0.6, "de": 0.15, "fr": 0.15}, "topic": {topic: 1 / mixing.TOPICS for topic in range(mixing.TOPICS)}}
+# Texts without a long word have no topic, and keep the share they have.
+MIX = {"source": {"src0": 0.25}, "lang": {"en": 0.6, "de": 0.15, "fr": 0.15},
+       "topic": {None: None} | {topic: 1 / mixing.TOPICS for topic in range(mixing.TOPICS)}}
 
 
 def vocabulary(folder: str | None = None) -> dict[bytes, int]:

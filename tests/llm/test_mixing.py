@@ -28,10 +28,20 @@ def test_scarce_values_get_their_share(spark):
     mixed = calibrated(docs, MIX).withColumn("expected", F.expr("tokens * probability")).toPandas()
     for column, shares in MIX.items():
         reached = mixed.groupby(column)["expected"].sum() / mixed["expected"].sum()
-        assert all(abs(reached[value] - share) < 0.001 for value, share in shares.items())
+        assert all(abs(reached[value] - share) < 0.001 for value, share in shares.items() if share)
     assert mixed["probability"].max() == 1
 
 
+def test_documents_without_a_topic_are_sampled_like_others(rows):
+    texts = ["a few short words", "", None, *(f"{word} and so on" for word in ("wonderful", "forests", "mountain", "rivers flowing", "villages"))]
+    docs = rows("doc_id long, text string, source string, lang string", *((i, texts[i % 8], f"src{i // 8 % 2}", "en") for i in range(160)))
+    mixed = calibrated(with_topics(docs), MIX).toPandas()
+    without = mixed["topic"].isna()
+    assert without.sum() == 60 and (mixed["probability"] > 0).all()
+    tokens, expected = mixed["tokens"], mixed["tokens"] * mixed["probability"]
+    assert abs(expected[without].sum() / expected.sum() - tokens[without].sum() / tokens.sum()) < 0.001
+
+
 def test_odd_rows(rows):
     docs = rows("doc_id long, text string, source string, lang string, topic string", (1, None, None, None, "x"), (None, "", "a", "en", "x"), (2, "wonderful words", "a", None, "x"))
     got = calibrated(with_topics(docs), {"source": {"a": 0.5}, "topic": {0: 0.1}})
