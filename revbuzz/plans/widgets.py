@@ -89,6 +89,11 @@ def snapshot_status(sources: Column) -> Column:
             .otherwise("ok"))
 
 
+def is_usable(sources: Column) -> Column:
+    """Whether a snapshot can be lined up by position: its series may be uneven, but every count is a number."""
+    return snapshot_status(sources).isin("ok", "uneven") & ~has_bad_value(sources)
+
+
 def activity_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status per activity snapshot so broken widget data is set apart."""
     return check(read_table(spark, data_dir, "activity_snapshots", "snapshot_id", "body"))
@@ -206,16 +211,17 @@ def daily_mentions(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KE
 
 
 def activity_daily_table(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    """The daily mentions table of every clean activity snapshot, from its JSON.
+    """The daily mentions table of every usable activity snapshot, from its JSON.
 
-    Series are lined up by position against the first source's days; columns
-    are the sources seen across snapshots (null where a snapshot lacks one).
+    Series are lined up by position against the first source's days, also where
+    they differ in length or start; columns are the sources seen across
+    snapshots (null where a snapshot lacks one).
     """
     snaps = read_table(spark, data_dir, "activity_snapshots", "snapshot_id", "body")
-    ok, _ = split_activity_snapshots(snaps)
-    aligned = align(ok, tz)
+    usable = snaps.where(is_usable(activity_sources(F.col("body"))))
+    aligned = align(usable, tz)
     # Only the distinct source names (a handful of pivot values) reach the driver.
-    names_df = ok.select(F.explode(F.transform(activity_sources(F.col("body")), lambda s: s["source"])).alias("n"))
+    names_df = usable.select(F.explode(F.transform(activity_sources(F.col("body")), lambda s: s["source"])).alias("n"))
     names = sorted(r[0] for r in names_df.distinct().collect() if r[0] is not None)
     return pivot_daily(aligned, names, "value", keys=["snapshot_id"])
 

@@ -185,21 +185,32 @@ def test_snapshot_statuses(spark):
                    "cut": ("bad_json", None, None)}
 
 
+def test_daily_table_has_uneven_snapshots(spark, tmp_path):
+    _made_up_snapshots(spark).write.parquet(f"{tmp_path}/activity_snapshots.parquet")
+    got = {(r["snapshot_id"], r["days"]): (r["A"], r["B"], r["ALL SOURCES"]) for r in widgets.activity_daily_table(spark, str(tmp_path)).collect()}
+    assert {k[0] for k in got} == {"even", "longer", "shorter", "shifted"} and len(got) == 8
+    assert got[("shorter", "2017-06-08")] == (2, None, 2)
+    assert got[("shifted", "2017-06-07")] == (1, 8, 9)
+
+
 def test_activity_daily_table(spark):
+    def usable(src):
+        return _status(src)[0] in ("ok", "uneven") and all(_int(m["mention"]) is not None for s in src for m in s["mentions"])
+
     snaps = _snapshots()
     want, names = [], set()
     for sid, body in zip(snaps["snapshot_id"], snaps["body"]):
         src = _sources(body)
-        if _status(src)[0] != "ok":
+        if not usable(src):
             continue
         names.update(s["source"] for s in src)
     order = sorted(names)
     for sid, body in zip(snaps["snapshot_id"], snaps["body"]):
         src = _sources(body)
-        if _status(src)[0] != "ok":
+        if not usable(src):
             continue
         for p, point in enumerate(src[0]["mentions"]):
-            by_name = {s["source"]: _int(s["mentions"][p]["mention"]) for s in src}
+            by_name = {s["source"]: _int(s["mentions"][p]["mention"]) if p < len(s["mentions"]) else None for s in src}
             cells = [by_name.get(n) for n in order]
             want.append((sid, _day(point["dateTime"]), *cells, sum(c or 0 for c in cells)))
     got = widgets.activity_daily_table(spark, data_dir("sf0.01"))
