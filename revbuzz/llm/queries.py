@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revbuzz.llm import bpe, embedding_dedup, fingerprints, html_text, line_dedup, mixing, ngram_join, quality, token_counts
+from revbuzz.llm import bpe, embedding_dedup, fingerprints, html_text, line_dedup, mixing, ngram_join, quality, shards, token_counts
 from revbuzz.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 GOOD = 0.3
+SHARDS = 24
 # Wanted shares of tokens; the sources, languages and topics not named share the rest.
 # Texts without a long word have no topic, and keep the share they have.
 MIX = {"source": {"src0": 0.25}, "lang": {"en": 0.6, "de": 0.15, "fr": 0.15},
@@ -80,3 +81,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprints.fingerprint("sketch").alias("fingerprint"),
                        fingerprints.fingerprint("edited_sketch").alias("edited_fingerprint"),
                        fingerprints.likeness("sketch", "edited_sketch").alias("near_edited"), fingerprints.likeness("sketch", "next_sketch").alias("near_next"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, the shards being of nearly equal size in bytes."""
+    placed = shards.assign_shards(read_table(spark, data_dir, "documents", "doc_id", "text"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
