@@ -247,28 +247,27 @@ SELECT fe.crawl_id, fetches, failed, retried_offsets, an.announced, coalesce(rc.
 FROM fe JOIN an USING (crawl_id) LEFT JOIN rc USING (crawl_id) LEFT JOIN di USING (crawl_id) LEFT JOIN mc USING (crawl_id)"""
 
 
-def write_review_pages_merge(spark: SparkSession, data_dir: str, table_dir: str, buckets: int = 64) -> None:
-    """Upsert the decoded reviews into a table keyed by Id (latest fetch wins).
+SERVED_FIELDS = ["ProductId", "AuthorId", "Title", "ReviewText", "SubmissionTime", "UserNickname", "Rating"]
 
-    The table remembers on which fetches a review was served, and how often on
-    each, so loads of new pages add to the sightings and repeated loads don't.
+
+def write_review_pages_merge(spark: SparkSession, data_dir: str, table_dir: str) -> None:
+    """Add the reviews on the good pages in `data_dir` to the stored ones; read them with `read_review_pages_merge`.
+
+    Loads are only appended. Each row says how often one fetch served a review, so
+    that a load that was stopped, or is added again, changes nothing for readers.
     """
-    from revbuzz.sources.merge_tables import greatest_counts, merge_into, total_count
-
-    def reduce(rows: DataFrame) -> DataFrame:
-        cols = [c for c in rows.columns if c not in ("Id", "bucket", "served", "sightings", "crawls")]
-        g = (rows.groupBy("Id").agg(F.max_by(F.struct(*cols), "last_fetched_at").alias("__r"), F.collect_list("served").alias("served"))
-             .withColumn("served", greatest_counts("served")))
-        crawl_ids = F.array_distinct(F.transform(F.map_keys("served"), lambda fetch: fetch["crawl_id"]))
-        return g.select("Id", *[F.col(f"__r.{c}").alias(c) for c in cols], "served", total_count("served").alias("sightings"),
-                        F.size(crawl_ids).cast("bigint").alias("crawls"), F.pmod(F.xxhash64("Id"), F.lit(buckets)).alias("bucket"))
-
-    fetches = (unnest_results(_decoded(spark, data_dir).where(F.col("ok"))).groupBy("Id", F.struct("crawl_id", "offset", "fetched_at").alias("fetch")).count()
-               .groupBy("Id").agg(F.map_from_entries(F.collect_list(F.struct("fetch", "count"))).alias("served"))
-               .withColumnRenamed("Id", "served_id"))
-    newest = review_pages_merge(spark, data_dir).withColumn("bucket", F.pmod(F.xxhash64("Id"), F.lit(buckets)))
-    merged = newest.join(fetches, F.col("Id").eqNullSafe(F.col("served_id"))).drop("served_id")
-    merge_into(spark, merged, table_dir, "bucket", reduce)
+    rows = unnest_results(_decoded(spark, data_dir).where(F.col("ok")))
+    served = rows.groupBy("Id", "crawl_id", "offset", "fetched_at").agg(F.first(F.struct(*SERVED_FIELDS)).alias("review"), F.count(F.lit(1)).alias("times"))
+    served.select("Id", "crawl_id", "offset", "fetched_at", "times", "review.*").write.mode("append").parquet(table_dir)
+
+
+def read_review_pages_merge(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The reviews of all loads at `table_dir`, one row per Id from its latest fetch."""
+    fetches = (spark.read.parquet(table_dir).groupBy("Id", "crawl_id", "offset", "fetched_at")
+               .agg(F.first(F.struct(*SERVED_FIELDS)).alias("review"), F.max("times").alias("times")))
+    newest = fetches.groupBy("Id").agg(F.max_by("review", "fetched_at").alias("review"), F.max("fetched_at").alias("last_fetched_at"),
+                                       F.sum("times").alias("sightings"), F.count_distinct("crawl_id").alias("crawls"))
+    return newest.select("Id", "review.*", "last_fetched_at", "sightings", "crawls")
 
 
 # One row per served result of the used pages, with its position, in DuckDB.

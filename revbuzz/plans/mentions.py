@@ -168,18 +168,28 @@ SELECT country, language, count(*)::BIGINT mentions, count(DISTINCT username)::B
   count(*) / sum(count(*)) OVER () AS share FROM n GROUP BY ALL"""
 
 
-def mention_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean mention table: one row per mention, facets normalised, arrival kept."""
-    m = read_table(spark, data_dir, "mentions", *M.MENTION_COLUMNS)
-    clean = M.normalise_facets(M.first_deliveries(m))
+def clean_mentions(deliveries: DataFrame) -> DataFrame:
+    """One row per mention from any pile of deliveries: facets normalised, arrival and number of deliveries kept.
+
+    Rows equal in mention_id and ingested_at are one delivery. So the result does not
+    depend on how the rows were split into loads, or how often a load was added.
+    """
+    # Deliveries are counted on two narrow columns; the texts move only once.
+    times = deliveries.select("mention_id", "ingested_at").distinct().groupBy("mention_id").agg(F.count(F.lit(1)).alias("deliveries"))
+    clean = M.normalise_facets(M.first_deliveries(deliveries)).join(times, "mention_id")
     clean = clean.withColumn("delay_seconds", whole_seconds_between("ts", "first_ingested_at"))
-    return clean.select("mention_id", "ts", "first_ingested_at", "copies", "delay_seconds", "source",
+    return clean.select("mention_id", "ts", "first_ingested_at", F.col("deliveries").alias("copies"), "delay_seconds", "source",
                         "username", "country", "language", "content", "authority", "sentiment")
 
 
+def mention_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean mention table: one row per mention, facets normalised, arrival kept."""
+    return clean_mentions(read_table(spark, data_dir, "mentions", *M.MENTION_COLUMNS))
+
+
 MENTION_INGEST_SQL = f"""WITH f AS (
   SELECT *, min(ingested_at) OVER (PARTITION BY mention_id) first_ingested_at,
-    count(*) OVER (PARTITION BY mention_id) copies FROM mentions
+    count(DISTINCT ingested_at) OVER (PARTITION BY mention_id) copies FROM mentions
   QUALIFY row_number() OVER (PARTITION BY mention_id ORDER BY ingested_at) = 1)
 SELECT mention_id, ts, first_ingested_at, copies::BIGINT copies,
   floor((epoch_us(first_ingested_at) - epoch_us(ts)) / 1000000)::BIGINT delay_seconds, source, username,
@@ -360,25 +370,15 @@ FROM b FULL JOIN r USING (Device, week)"""
 
 
 def write_mention_ingest(spark: SparkSession, data_dir: str, table_dir: str) -> None:
-    """Merge the clean mention table into `table_dir`, partitioned by UTC posting day.
+    """Add the deliveries in `data_dir` to the stored ones, partitioned by the UTC date of posting.
 
-    A mention is one row; reloading the same deliveries (in any batches)
-    keeps the earliest arrival and adds no rows. The table remembers the rows
-    of every arrival time, so `copies` adds up over loads of new deliveries.
+    Loads are only appended, in any order; read the mentions with `read_mention_ingest`. A load
+    that was stopped, or is added again, changes nothing there.
     """
-    from revbuzz.sources.merge_tables import greatest_counts, merge_into, total_count
-
-    def reduce(rows: DataFrame) -> DataFrame:
-        others = [c for c in rows.columns if c not in ("mention_id", "first_ingested_at", "copies", "arrivals", "day")]
-        g = rows.groupBy("mention_id").agg(
-            F.min_by(F.struct(*others), "first_ingested_at").alias("__m"),
-            F.min("first_ingested_at").alias("first_ingested_at"), F.collect_list("arrivals").alias("arrivals"))
-        g = g.withColumn("arrivals", greatest_counts("arrivals")).withColumn("copies", total_count("arrivals"))
-        out = g.select("mention_id", "first_ingested_at", "copies", "arrivals", *[F.col(f"__m.{c}").alias(c) for c in others])
-        return (out.withColumn("delay_seconds", whole_seconds_between("ts", "first_ingested_at"))
-                .withColumn("day", utc_day("ts")))
-
-    arrivals = (read_table(spark, data_dir, "mentions", "mention_id", "ingested_at").groupBy("mention_id", "ingested_at").count()
-                .groupBy("mention_id").agg(F.map_from_entries(F.collect_list(F.struct("ingested_at", "count"))).alias("arrivals")))
-    clean = mention_ingest(spark, data_dir).join(arrivals, "mention_id").withColumn("day", utc_day("ts"))
-    merge_into(spark, clean, table_dir, "day", reduce)
+    rows = read_table(spark, data_dir, "mentions", *M.MENTION_COLUMNS).withColumn("day", utc_day("ts"))
+    rows.write.mode("append").partitionBy("day").parquet(table_dir)
+
+
+def read_mention_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean mention table over all loads at `table_dir`."""
+    return clean_mentions(spark.read.parquet(table_dir).select(*M.MENTION_COLUMNS))

@@ -428,14 +428,16 @@ FROM f LEFT JOIN products p ON p.ProductId = f.ProductId"""
 
 
 def write_current_reviews(spark: SparkSession, data_dir: str, table_dir: str) -> None:
-    """Merge the change feed into the current-review table at `table_dir` by Id.
+    """Add the change feed in `data_dir` to the stored versions; read them with `read_current_reviews`.
 
-    The table is partitioned by a hash bucket of Id; only touched buckets are
-    rewritten, and re-applying the same feed leaves the table unchanged.
+    Loads are only appended, in any order; one that was stopped, or is added again, changes nothing for readers.
     """
-    from revbuzz.streaming.reviews import merge_review_batch
-    feed = read_table(spark, data_dir, "review_records", *R.REVIEW_COLUMNS)
-    merge_review_batch(spark, feed, table_dir, columns=R.REVIEW_COLUMNS)
+    read_table(spark, data_dir, "review_records", *R.REVIEW_COLUMNS).write.mode("append").parquet(table_dir)
+
+
+def read_current_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest version of every review over all loads at `table_dir`, with its number of versions."""
+    return R.current_reviews(spark.read.parquet(table_dir), with_versions=True).select(*R.REVIEW_COLUMNS, "versions")
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, out_root: str) -> dict:

@@ -3,22 +3,23 @@
 Deliveries land as Parquet files in a folder; the jobs read them as a
 Structured Streaming file source with an explicit schema, in arrival order,
 and keep their progress in a checkpoint folder, so a stopped job resumes
-where it left off. Each micro-batch is written with foreachBatch in a way
-that is idempotent when a batch is replayed after a failure.
+where it left off.
 
 - ingest: the clean mention table, each mention_id once, from its first
-  delivery (an anti-join against the table's partitions for the batch's
-  posting days keeps later copies out, however late).
-- daily counts / hourly volume: each micro-batch of the clean stream (every
-  mention once) writes its counts per window under its batch id (a replay
-  overwrites the same folder), and readers add them up. A mention counts when
-  its first delivery arrived within the allowed lateness of its posting time;
-  late ones are recorded apart. No watermark is involved, so the order in
-  which the clean table's files are read does not matter.
+  delivery. Ids grow with time, so a batch is compared only with known ids
+  between its own least and greatest, which Parquet statistics find quickly.
+- daily counts: a day is written once, when the watermark shows that no
+  mention of it can still arrive in time. Late mentions are recorded apart.
+- hourly volume: each micro-batch of the clean stream writes its counts per
+  hour under its batch id (a replay overwrites the same folder), and readers
+  add them up, so the order in which files are read does not matter.
+
+In a quiet time, or at the end of a feed, `write_heartbeat` tells the jobs how late it is.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,6 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 
 from revbuzz.functions.text import normalise_code
 from revbuzz.functions.time import utc_day
-from revbuzz.sources.merge_tables import table_exists
 from revbuzz.session import checkpoint_root
 
 MENTION_SCHEMA = StructType([
@@ -57,15 +57,16 @@ def _first_copies(batch: DataFrame) -> DataFrame:
 def ingest_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
     """Append the batch's new mentions (first copies) to the clean table."""
     checkpoint_root(spark)
-    first = _first_copies(batch)
+    first = _first_copies(batch.where(F.col("mention_id").isNotNull()))
     first = (first.withColumn("country", normalise_code("country", True))
              .withColumn("language", normalise_code("language", False))
              .withColumn("day", utc_day("ts"))).checkpoint(eager=True)
-    if table_exists(spark, table_dir):
-        days = [r[0] for r in first.select("day").distinct().collect()]
-        known = spark.read.parquet(table_dir).where(F.col("day").isin(days)).select("day", "mention_id")
-        first = first.join(known, ["day", "mention_id"], "left_anti")
-    first.select(*CLEAN_COLUMNS, "day").write.mode("append").partitionBy("day").parquet(table_dir)
+    # Appending nothing makes sure that there is a table to read.
+    first.limit(0).write.mode("append").partitionBy("day").parquet(table_dir)
+    low, high = first.agg(F.min("mention_id"), F.max("mention_id")).first()
+    known = spark.read.schema("mention_id long").parquet(table_dir).where(F.col("mention_id").between(low, high))
+    new = first.join(known, "mention_id", "left_anti")
+    new.select(*CLEAN_COLUMNS, "day").write.mode("append").partitionBy("day").parquet(table_dir)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -117,26 +118,40 @@ def start_hourly_volume(spark: SparkSession, table_dir: str, out_dir: str, check
     return _start(counted, out_dir, checkpoint_dir, available_now, _accounts_per_window("1 hour"))
 
 
-def start_daily_counts(spark: SparkSession, table_dir: str, out_dir: str, checkpoint_dir: str,
-                       lateness_hours: int = 24, available_now: bool = True):
-    """Daily counts per source in two queries: mentions in time, and late ones; read them with `daily_counts`."""
-    clean = read_clean(spark, table_dir)
-    late = (clean.where(~_on_time(lateness_hours)).withColumn("day", utc_day("ts"))
+def write_heartbeat(spark: SparkSession, delivery_dir: str, at: dt.datetime) -> None:
+    """Add a delivery without mentions, which says that nothing posted before `at` is on its way."""
+    row = {"ts": at, "ingested_at": at}
+    spark.createDataFrame([tuple(row.get(c) for c in CLEAN_COLUMNS)], MENTION_SCHEMA).write.parquet(delivery_dir)
+
+
+def start_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, out_dir: str, checkpoint_dir: str,
+                       lateness_hours: int = 24, files_per_batch: int = 1, available_now: bool = True):
+    """Daily counts per source in two queries; read them with `daily_counts`.
+
+    One counts the deliveries at `source_dir` that come in time. It knows a mention again for
+    as long as a copy can still count, and writes a day once the day is closed.
+    The other records the late mentions of the clean table at `table_dir`.
+    """
+    in_time = (read_deliveries(spark, source_dir, files_per_batch).where(_on_time(lateness_hours))
+               .withWatermark("ts", f"{lateness_hours} hours").dropDuplicatesWithinWatermark(["mention_id"])
+               .where(F.col("mention_id").isNotNull()))
+    days = in_time.groupBy("source", F.window("ts", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("mentions"))
+    writer = (days.select("source", utc_day("w.start").alias("day"), "mentions").writeStream.outputMode("append")
+              .option("checkpointLocation", f"{checkpoint_dir}/counted"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    late = (read_clean(spark, table_dir).where(~_on_time(lateness_hours)).withColumn("day", utc_day("ts"))
             .select("source", "day", "mention_id"))
-    return (_start(clean.where(_on_time(lateness_hours)), f"{out_dir}/counted", f"{checkpoint_dir}/counted", available_now,
-                   _accounts_per_window("1 day")),
+    return (writer.format("parquet").start(f"{out_dir}/counted"),
             _start(late, f"{out_dir}/late", f"{checkpoint_dir}/late", available_now))
 
 
 def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Mentions counted per source and day, plus the late ones not counted."""
-    counted = (spark.read.parquet(f"{out_dir}/counted").withColumn("day", utc_day("window_start"))
-               .groupBy("source", "day").agg(F.sum("mentions").alias("mentions")))
-    late = (spark.read.parquet(f"{out_dir}/late").groupBy("source", "day")
-            .agg(F.count_distinct("mention_id").alias("dropped_late")))
-    out = counted.join(late, ["source", "day"], "left")
-    return out.select("source", "day", F.col("mentions").cast("bigint"),
-                      F.coalesce("dropped_late", F.lit(0)).cast("bigint").alias("dropped_late"))
+    """The closed days: mentions counted per source, and the late ones not counted so far."""
+    counted = spark.read.schema("source string, day date, mentions long").parquet(f"{out_dir}/counted")
+    late = (spark.read.schema("source string, day date, mention_id long").parquet(f"{out_dir}/late")
+            .groupBy("source", "day").agg(F.count_distinct("mention_id").alias("dropped_late")))
+    return counted.join(late, ["source", "day"], "left").select(
+        "source", "day", "mentions", F.coalesce("dropped_late", F.lit(0)).cast("bigint").alias("dropped_late"))
 
 
 def hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:

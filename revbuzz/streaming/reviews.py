@@ -1,21 +1,19 @@
-"""Streaming merge of the review change feed into the current-review table.
+"""The review change feed as a stream, kept as a table of current reviews.
 
 Feed files are read as a Structured Streaming file source with an explicit
-schema. Each micro-batch is reduced to one version per Id and merged into the
-table, which is partitioned by a hash bucket of Id so a batch rewrites only
-the buckets it touches. The latest LastModificationTime wins, an older
-version never replaces a newer one, and replaying a batch changes nothing,
-so a restart from the checkpoint gives the same table as one run.
+schema. Each micro-batch is stored under its batch id, reduced to one version
+per Id; a batch replayed after a failure replaces only what it wrote before.
+Readers take the latest version over all batches, so the result is the same
+whatever the batches were and however often the job was restarted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from revbuzz.sources.merge_tables import merge_into
+from revbuzz.operators.reviews import current_reviews
 
 REVIEW_SCHEMA = StructType([
     StructField("Id", LongType()), StructField("ProductId", StringType()), StructField("AuthorId", LongType()),
@@ -26,38 +24,21 @@ REVIEW_SCHEMA = StructType([
 ])
 TABLE_COLUMNS = ["Id", "ProductId", "ContentLocale", "IsRatingsOnly", "Title", "ReviewText",
                  "SubmissionTime", "LastModificationTime", "Rating"]
-BUCKETS = 64
-
-
-def id_bucket(n: int = BUCKETS):
-    return F.pmod(F.xxhash64("Id"), F.lit(n)).cast("int")
-
-
-def _reduce(rows: DataFrame) -> DataFrame:
-    """The latest version per Id, with the modification times of all versions seen."""
-    others = [c for c in rows.columns if c not in ("Id", "modified", "versions", "bucket")]
-    merged = rows.groupBy("Id").agg(F.max_by(F.struct(*others), "LastModificationTime").alias("latest"),
-                                    F.array_distinct(F.flatten(F.collect_set("modified"))).alias("modified"))
-    return merged.select("Id", "latest.*", "modified", F.size("modified").cast("bigint").alias("versions"), id_bucket().alias("bucket"))
-
-
-def merge_review_batch(spark: SparkSession, batch: DataFrame, table_dir: str,
-                       columns: list[str] | None = None) -> None:
-    """Merge one batch of feed rows into the current-review table by Id."""
-    cols = columns or TABLE_COLUMNS
-    incoming = _reduce(batch.select(*cols, F.array("LastModificationTime").alias("modified")))
-    merge_into(spark, incoming, table_dir, "bucket", _reduce)
 
 
 def start_review_upsert(spark: SparkSession, feed_dir: str, table_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 1, available_now: bool = True):
+    """Start the stream; read its table with `read_current`."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        current_reviews(batch.select(*TABLE_COLUMNS)).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
     stream = (spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(feed_dir))
-    writer = (stream.writeStream.foreachBatch(lambda df, _: merge_review_batch(spark, df, table_dir))
-              .option("checkpointLocation", checkpoint_dir))
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*TABLE_COLUMNS)
+    """The current reviews over all batches written so far."""
+    return current_reviews(spark.read.parquet(table_dir).select(*TABLE_COLUMNS))

@@ -1,16 +1,12 @@
-"""Skew-safe ranking and sessions against brute force, and idempotent merges."""
+"""Skew-safe ranking and sessions against brute force."""
 
 import datetime as dt
-import os
-import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revbuzz.operators.ranking import rank_within
 from revbuzz.operators.sessions import sessionize
-from revbuzz.sources.merge_tables import merge_into
-from revbuzz.operators.reviews import current_reviews
 
 
 def test_rank_within_equals_row_number(spark):
@@ -44,19 +40,3 @@ def test_sessionize_equals_brute_force(spark):
             want[(u, i)] = s
             prev = ts
     assert got == want
-
-
-def test_merge_is_idempotent_and_latest_wins(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
-    t0 = dt.datetime(2026, 1, 1)
-    schema = "Id bigint, LastModificationTime timestamp, Rating int"
-    batch1 = spark.createDataFrame([(1, t0, 3), (2, t0, 4)], schema)
-    batch2 = spark.createDataFrame([(1, t0 + dt.timedelta(days=1), 5), (2, t0 - dt.timedelta(days=1), 1)], schema)
-
-    def reduce(rows):
-        return current_reviews(rows.drop("bucket")).withColumn("bucket", F.pmod("Id", F.lit(4)))
-
-    for batch in (batch1, batch2, batch2, batch1):
-        merge_into(spark, reduce(batch), path, "bucket", reduce)
-    got = sorted((r["Id"], r["Rating"]) for r in spark.read.parquet(path).collect())
-    assert got == [(1, 5), (2, 4)]

@@ -12,30 +12,6 @@ def _tmp(name):
     return os.path.join(tempfile.mkdtemp(prefix=f"{name}-"), name)
 
 
-def test_current_reviews_merge_twice(spark):
-    folder, path = data_dir("sf0.01"), _tmp("current")
-    reviews.write_current_reviews(spark, folder, path)
-    reviews.write_current_reviews(spark, folder, path)
-    want = reviews.review_upsert(spark, folder)
-    assert spark_rows(spark.read.parquet(path).select(*want.columns)) == spark_rows(want)
-
-
-def test_mention_ingest_reload_adds_nothing(spark):
-    folder, path = data_dir("odd"), _tmp("mentions")
-    mentions.write_mention_ingest(spark, folder, path)
-    mentions.write_mention_ingest(spark, folder, path)
-    want = mentions.mention_ingest(spark, folder)
-    assert spark_rows(spark.read.parquet(path).select(*want.columns)) == spark_rows(want)
-
-
-def test_review_pages_merge_rerun(spark):
-    folder, path = data_dir("sf0.1"), _tmp("pages")
-    crawls.write_review_pages_merge(spark, folder, path)
-    crawls.write_review_pages_merge(spark, folder, path)
-    want = crawls.review_pages_merge(spark, folder)
-    assert spark_rows(spark.read.parquet(path).select(*want.columns)) == spark_rows(want)
-
-
 def _first_lines(root):
     files = sorted(glob.glob(os.path.join(root, "**", "*.csv"), recursive=True))
     assert files
