@@ -27,7 +27,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revbuzz.llm.running import stored, with_running_totals
+from revbuzz.llm.running import with_running_totals
+from revbuzz.session import stored
 
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 STRIDE = 8

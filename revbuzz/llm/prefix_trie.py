@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revbuzz.llm.running import stored
+from revbuzz.session import stored
 
 # Ids 2**ID_BITS apart at most are joined into one text before they are digested.
 ID_BITS = 8

@@ -10,14 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revbuzz.session import scratch_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """`df` written as Parquet below the shared checkpoint folder and read again, so it is computed once."""
-    folder = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+from revbuzz.session import stored
 
 
 def with_running_totals(rows: DataFrame, order: list[str], sizes: list[str]) -> DataFrame:

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revbuzz.llm.running import stored, with_running_totals
+from revbuzz.llm.running import with_running_totals
+from revbuzz.session import stored
 
 # Bytes that a document takes beside its text, as for its length in a record file.
 OVERHEAD = 8
