@@ -3,8 +3,9 @@
 Pages are parsed with the standard library's tokenizer into a light tree that
 follows the HTML5 tree builder where it matters for saved pages: void
 elements never hold children, an open <p> is closed by a block start tag or
-by its parent's end tag, <li>/<dd>/<dt> close their open siblings, stray
-end tags are ignored, and script/style contents are text, not markup.
+by its parent's end tag, <li>/<dd>/<dt> close their open siblings, end tags
+close nothing outside their table cell, stray ones are ignored, and
+script/style contents are text, not markup.
 Character references are decoded. Classes match whole whitespace-separated
 tokens, so 'timeline' is not 'time'.
 """
@@ -31,8 +32,13 @@ CLOSES_SIBLINGS = {
     "option": (("option",), ("select", "datalist")), "optgroup": (("option", "optgroup"), ("select",)),
 }
 # Elements that hold text only, whatever it looks like.
-TEXT_ONLY = ("title", "textarea")
+TEXT_ONLY = ("title", "textarea", "iframe", "noembed", "noframes", "xmp")
 SCOPE_BOUNDARIES = frozenset("html body table td th caption button object template marquee applet".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+TABLE_PARTS = frozenset("table caption colgroup tbody thead tfoot tr td th".split())
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# The end tag of any other inline element does not reach past these.
+BLOCKS = CLOSES_P | SCOPE_BOUNDARIES | TABLE_PARTS
 
 
 class Node:
@@ -124,9 +130,17 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         if self.stack[-1].tag in TEXT_ONLY and tag != self.stack[-1].tag:
             return self.handle_data(f"</{tag}>")
+        closed = HEADINGS if tag in HEADINGS else (tag,)
+        if tag in TABLE_PARTS:
+            stop = ("table", "template")
+        elif tag == "li":
+            stop = SCOPE_BOUNDARIES | {"ul", "ol"}
+        else:
+            stop = SCOPE_BOUNDARIES if tag in BLOCKS or tag in FORMATTING else BLOCKS
         for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self._close_to(i)
+            if self.stack[i].tag in closed:
+                return self._close_to(i)
+            if self.stack[i].tag in stop:
                 return
 
     def handle_data(self, data):

@@ -1,4 +1,4 @@
-"""Nested payload access: struct fields by name, array elements by position."""
+"""Reading stored JSON payloads."""
 
 from __future__ import annotations
 
@@ -7,17 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def payload_field(col: Column | str, *path: str | int) -> Column:
-    """Walk `path` through structs (names) and arrays (0-based positions).
-
-    Out-of-range positions give null rather than failing under ANSI mode.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    for step in path:
-        c = F.get(c, step) if isinstance(step, int) else c.getField(step)
-    return c
-
-
 def strict_json(text: Column, schema: StructType) -> Column:
     """`text` as a struct; null unless it is exactly one JSON object in standard notation.
 

@@ -80,16 +80,6 @@ def keyword_predicate(keyword: str) -> Column:
     return contains_whole_word("content", keyword)
 
 
-def facet_filter(mentions: DataFrame, country: str = "US", language: str = "en") -> DataFrame:
-    """The dashboard's country and language facets, ignoring case and outer spaces."""
-    return mentions.where(facet_predicate(country, language))
-
-
-def keyword_filter(mentions: DataFrame, keyword: str) -> DataFrame:
-    """Mentions whose content holds `keyword` as a whole word, ignoring case."""
-    return mentions.where(keyword_predicate(keyword))
-
-
 def sentiment_share_columns(n: Column) -> list[Column]:
     return [(F.count(F.when(F.col("sentiment") == s, 1)) / n).alias(s) for s in SENTIMENTS]
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revbuzz.functions.text import collapse_whitespace, strip_text
 from revbuzz.functions.time import submission_instant, utc_day, written_date
 from revbuzz.operators.ranking import rank_within
 
@@ -80,18 +79,6 @@ def page_slices(ranked: DataFrame, page_size: int = 30, rank_col: str = "rank")
             .withColumn("pos", F.pmod(r0, F.lit(page_size)).cast("int")))
 
 
-def export_columns(reviews: DataFrame, device_col: str = "Device") -> DataFrame:
-    """The six-column review table of the export: cleaned text, written date."""
-    return reviews.select(
-        F.col(device_col).alias("Device"),
-        strip_text("Title").alias("Title"),
-        collapse_whitespace("ReviewText").alias("ReviewText"),
-        written_date("SubmissionTime").alias("SubmissionTime"),
-        F.col("UserNickname"),
-        F.col("Rating"),
-    )
-
-
 def attach_devices(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join the catalogue's Device (and `known`) by exact ProductId.
 

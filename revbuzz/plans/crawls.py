@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revbuzz.functions.text import collapse_whitespace, strip_text
-from revbuzz.functions.time import written_date
+from revbuzz.functions.time import whole_seconds_between, written_date
 from revbuzz.operators.reviews import service_filter, current_reviews
 from revbuzz.sources import csv_sink
 from revbuzz.sources.review_pages import decode_pages, expected_offsets, unnest_results, used_pages
@@ -41,26 +41,47 @@ def review_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
                        "SubmissionTime", "UserNickname", "Rating")
 
 
-def review_export(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The six-column review table of every crawl, one row per served review.
+def broken_rules() -> dict[str, Column]:
+    """The rules that a served review must keep to be exported, by name, each true where it is broken.
 
-    Bad records give nulls; with `strict`, an unknown product or a null title
-    fails the job instead, as the original export did.
+    Reviews carry `known`, whether the catalogue has their product. A nickname may be missing.
     """
-    rows = unnest_results(used_pages(_decoded(spark, data_dir)))
-    products = read_table(spark, data_dir, "products", "ProductId", "Device")
-    rows = rows.join(products, "ProductId", "left")
-    if strict:
-        bad = F.col("Device").isNull() | F.col("Title").isNull()
-        message = F.concat(F.lit("review export: bad record in crawl "), F.col("crawl_id"),
-                           F.lit(" at offset "), F.col("offset").cast("string"))
-        rows = rows.withColumn("Device", F.when(bad, F.raise_error(message)).otherwise(F.col("Device")))
+    return {
+        "bad_rating": F.col("Rating").isNull(),
+        "bad_time": written_date("SubmissionTime").isNull(),
+        "null_text": F.col("ReviewText").isNull(),
+        "null_title": F.col("Title").isNull(),
+        "unknown_product": F.col("known").isNull(),
+    }
+
+
+def _with_devices(spark: SparkSession, data_dir: str, served: DataFrame) -> DataFrame:
+    products = read_table(spark, data_dir, "products", "ProductId", "Device").withColumn("known", F.lit(True))
+    return served.join(products, "ProductId", "left")
+
+
+def _export_table(rows: DataFrame) -> DataFrame:
     return rows.select(
         "crawl_id", "offset", "pos", "Device", strip_text("Title").alias("Title"),
         collapse_whitespace("ReviewText").alias("ReviewText"),
         written_date("SubmissionTime").alias("SubmissionTime"), "UserNickname", "Rating")
 
 
+def review_export(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The six-column review table of every crawl, one row per served review.
+
+    Bad records give nulls; with `strict`, a record that breaks one of
+    `broken_rules` fails the job instead, and the message says which.
+    """
+    rows = _with_devices(spark, data_dir, unnest_results(used_pages(_decoded(spark, data_dir))))
+    if strict:
+        broken = F.concat_ws(", ", *[F.when(is_broken, F.lit(rule)) for rule, is_broken in broken_rules().items()])
+        message = F.concat(F.lit("review export: "), broken, F.lit(" in crawl "), F.col("crawl_id"),
+                           F.lit(" at offset "), F.col("offset").cast("string"))
+        rows = rows.withColumn("Device", F.when(broken != "", F.raise_error(message)).otherwise(F.col("Device")))
+    return _export_table(rows)
+
+
 def write_review_export(spark: SparkSession, data_dir: str, out_root: str, tag: str | None = None) -> dict:
     """Write the export as CSV, one folder per crawl in served order, and the
     fetches that failed to decode beside it. Returns the folders written."""
@@ -92,7 +113,7 @@ def _crawl_totals(decoded: DataFrame, good: str) -> DataFrame:
     fetched_at = F.when(F.col(good), F.col("fetched_at"))
     pages = decoded.groupBy("crawl_id", "offset").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(~F.col(good), 1)).alias("bad"),
-        F.min(F.when(F.col(good), F.struct("fetched_at", "total_results"))).alias("earliest"),
+        F.min(F.when(F.col(good), F.struct("fetched_at", "offset", "total_results"))).alias("earliest"),
         F.max_by(F.col("results.Id"), fetched_at).alias("ids"))
     served = pages.select("*", F.posexplode_outer("ids").alias("pos", "Id"))
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0
@@ -139,6 +160,87 @@ def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("received") >= F.col("announced"), F.lit(False)).alias("complete"))
 
 
+def _good_pages(decoded: DataFrame) -> DataFrame:
+    """Per crawl and offset: its last fetch, and its latest good answer with what the earliest one announced.
+
+    A good answer announces a total and lists reviews. Pages without one keep their row.
+    """
+    good_at = F.when(F.col("has_total"), F.col("fetched_at"))
+    return decoded.groupBy("crawl_id", "offset").agg(
+        F.max("fetched_at").alias("last_fetched_at"), F.max_by("results", good_at).alias("results"),
+        F.min(F.when(F.col("has_total"), F.struct("fetched_at", "offset", "total_results"))).alias("earliest"))
+
+
+def _crawl_states(pages: DataFrame) -> DataFrame:
+    """Per crawl of `_good_pages`: last_fetched_at, the reviews received, and whether they reach the announced total."""
+    crawls = pages.groupBy("crawl_id").agg(F.max("last_fetched_at").alias("last_fetched_at"), F.min("earliest")["total_results"].alias("announced"),
+                                           F.sum(F.coalesce(F.size("results"), F.lit(0))).alias("reviews"))
+    return crawls.withColumn("complete", F.coalesce(F.col("reviews") >= F.col("announced"), F.lit(False)))
+
+
+def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews added, edited or removed between each complete crawl of a product and the complete one before.
+
+    Every review goes to at most two comparisons: as the new state of its own crawl and as
+    the old state of the next one. So one grouping by comparison and Id finds all changes.
+    """
+    pages = _good_pages(_decoded(spark, data_dir))
+    log = read_table(spark, data_dir, "review_crawls", "crawl_id", "ProductId", "requested_at")
+    order = Window.partitionBy("ProductId").orderBy("requested_at", "crawl_id")
+    complete = log.join(_crawl_states(pages).where("complete"), "crawl_id").select(
+        "crawl_id", "ProductId", F.lag("crawl_id").over(order).alias("previous"), F.lead("crawl_id").over(order).alias("following"))
+    served = unnest_results(pages.where("results is not null").select("crawl_id", "offset", "results"))
+    last = served.groupBy("crawl_id", "Id").agg(F.max_by(F.struct("Title", "ReviewText", "Rating"), F.struct("offset", "pos")).alias("review"))
+    sides = F.array(F.struct(F.when(F.col("previous").isNotNull(), F.col("crawl_id")).alias("crawl_id"), F.col("previous").alias("previous_crawl_id"), F.lit("new").alias("side")),
+                    F.struct(F.col("following").alias("crawl_id"), F.col("crawl_id").alias("previous_crawl_id"), F.lit("old").alias("side")))
+    compared = (last.join(complete, "crawl_id").select("ProductId", "Id", "review", F.inline(sides)).where("crawl_id is not null")
+                .groupBy("crawl_id", "previous_crawl_id", "ProductId", "Id")
+                .agg(*[F.first(F.when(F.col("side") == side, F.col("review")), ignorenulls=True).alias(side) for side in ("old", "new")]))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "edited"))
+    return compared.select("crawl_id", "Id", "previous_crawl_id", "ProductId", change.alias("change"), F.col("old.Rating").alias("old_rating"),
+                           F.col("new.Rating").alias("new_rating")).where("change is not null")
+
+
+def crawl_freshness(spark: SparkSession, data_dir: str, as_of: str = "2026-04-02 00:00:00") -> DataFrame:
+    """Per product: its newest stored crawl, the crawl's age at `as_of` (UTC) and whether it was complete."""
+    states = _crawl_states(_good_pages(_decoded(spark, data_dir)))
+    log = read_table(spark, data_dir, "review_crawls", "crawl_id", "ProductId")
+    newest = log.join(states, "crawl_id").groupBy("ProductId").agg(
+        F.min_by(F.struct("crawl_id", "last_fetched_at", "complete"), F.struct(-F.unix_micros("last_fetched_at"), F.col("crawl_id"))).alias("newest"))
+    products = read_table(spark, data_dir, "products", "ProductId").union(log.select("ProductId")).distinct()
+    age = whole_seconds_between("newest.last_fetched_at", F.to_timestamp(F.lit(f"{as_of}+00:00")))
+    return products.join(newest, "ProductId", "left").select("ProductId", "newest.crawl_id", "newest.last_fetched_at", age.alias("age_seconds"), "newest.complete")
+
+
+def strict_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict per crawl: exported only if no review is missing or breaks a rule, else every reason why not."""
+    pages = _good_pages(_decoded(spark, data_dir))
+    rules = broken_rules()
+    served = _with_devices(spark, data_dir, unnest_results(pages.where("results is not null").select("crawl_id", "offset", "results")))
+    flags = served.select("crawl_id", *[is_broken.alias(rule) for rule, is_broken in rules.items()])
+    found = flags.groupBy("crawl_id").agg(F.count(F.when(F.greatest(*rules), 1)).alias("bad_reviews"), *[F.max(rule).alias(rule) for rule in rules])
+    named = [F.when(F.col(rule), F.lit(rule)) for rule in rules] + [F.when(~F.col("complete"), F.lit("incomplete"))]
+    verdicts = _crawl_states(pages).join(found, "crawl_id", "left").withColumn("reasons", F.array_sort(F.array_compact(F.array(*named))))
+    return verdicts.select("crawl_id", (F.size("reasons") == 0).alias("exported"), "reviews", F.coalesce("bad_reviews", F.lit(0)).alias("bad_reviews"), "reasons")
+
+
+def write_strict_review_export(spark: SparkSession, data_dir: str, out_root: str, tag: str | None = None) -> dict:
+    """Write the crawls that pass as CSV, a folder each, and all verdicts beside them.
+
+    Verdicts are stored before any review is written, and decide what is. Returns the folders written.
+    """
+    tag = tag or csv_sink.run_tag()
+    verdicts = f"{out_root.rstrip('/')}/verdicts/run_tag={tag}"
+    strict_review_export(spark, data_dir).write.mode("errorifexists").parquet(verdicts)
+    passing = spark.read.parquet(verdicts).where("exported").select("crawl_id")
+    pages = _good_pages(_decoded(spark, data_dir)).where("results is not null").select("crawl_id", "offset", "results")
+    rows = _with_devices(spark, data_dir, unnest_results(pages.join(passing, "crawl_id", "left_semi")))
+    folder = csv_sink.write_tagged_csv(_export_table(rows), f"{out_root.rstrip('/')}/reviews", EXPORT_HEADER,
+                                       order_by=["offset", "pos"], partition_by=["crawl_id"], tag=tag)
+    return {"reviews": folder, "verdicts": verdicts}
+
+
 def review_pages_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews decoded from every good page, keyed by Id, latest fetch winning."""
     good = _decoded(spark, data_dir).where(F.col("ok"))
@@ -326,3 +428,42 @@ FROM o"""
 
 # Page requests per product covering its filtered review total.
 REVIEW_CRAWL_PLAN_SQL = _review_crawl_plan_sql()
+
+
+# Per crawl over the latest good answer of every page: its last fetch, total, reviews and completeness.
+_STATES_SQL = """, u AS (SELECT * FROM g WHERE has_total
+  QUALIFY row_number() OVER (PARTITION BY crawl_id, "offset" ORDER BY fetched_at DESC) = 1),
+an AS (SELECT crawl_id, total_results AS announced FROM g WHERE has_total
+  QUALIFY row_number() OVER (PARTITION BY crawl_id ORDER BY fetched_at, "offset") = 1),
+cs AS (SELECT crawl_id, last_fetched_at, coalesce(reviews, 0)::BIGINT AS reviews, coalesce(coalesce(reviews, 0) >= announced, false) AS complete
+  FROM (SELECT crawl_id, max(fetched_at) AS last_fetched_at FROM g GROUP BY crawl_id) LEFT JOIN an USING (crawl_id)
+  LEFT JOIN (SELECT crawl_id, sum(n_results) AS reviews FROM u GROUP BY crawl_id) USING (crawl_id))
+"""
+
+CRAWL_FRESHNESS_SQL = DECODED_SQL + _STATES_SQL + """, n AS (
+  SELECT ProductId, crawl_id, last_fetched_at, complete FROM review_crawls JOIN cs USING (crawl_id)
+  QUALIFY row_number() OVER (PARTITION BY ProductId ORDER BY last_fetched_at DESC, crawl_id) = 1)
+SELECT ProductId, crawl_id, last_fetched_at,
+  floor((epoch_us(TIMESTAMPTZ '2026-04-02 00:00:00+00') - epoch_us(last_fetched_at)) / 1000000)::BIGINT AS age_seconds, complete
+FROM (SELECT ProductId FROM products UNION SELECT ProductId FROM review_crawls) LEFT JOIN n USING (ProductId)"""
+
+CRAWL_CHANGES_SQL = DECODED_SQL + _STATES_SQL + _SERVED_SQL + """, l AS (
+  SELECT crawl_id, Id, Title, ReviewText, Rating FROM s QUALIFY row_number() OVER (PARTITION BY crawl_id, Id ORDER BY "offset" DESC, pos DESC) = 1),
+o AS (SELECT crawl_id, ProductId, lag(crawl_id) OVER (PARTITION BY ProductId ORDER BY requested_at, crawl_id) AS previous_crawl_id
+  FROM review_crawls JOIN cs USING (crawl_id) WHERE complete),
+new AS (SELECT o.crawl_id, previous_crawl_id, o.ProductId, Id, Title, ReviewText, Rating, true AS here FROM o JOIN l USING (crawl_id) WHERE previous_crawl_id IS NOT NULL),
+old AS (SELECT o.crawl_id, previous_crawl_id, o.ProductId, Id, Title, ReviewText, Rating, true AS here FROM o JOIN l ON l.crawl_id = previous_crawl_id)
+SELECT crawl_id, Id, previous_crawl_id, ProductId,
+  CASE WHEN old.here IS NULL THEN 'added' WHEN new.here IS NULL THEN 'removed' ELSE 'edited' END AS change, old.Rating, new.Rating
+FROM new FULL JOIN old USING (crawl_id, previous_crawl_id, ProductId, Id)
+WHERE (old.here, old.Title, old.ReviewText, old.Rating) IS DISTINCT FROM (new.here, new.Title, new.ReviewText, new.Rating)"""
+
+STRICT_REVIEW_EXPORT_SQL = DECODED_SQL + _STATES_SQL + _SERVED_SQL + """, f AS (
+  SELECT crawl_id, unnest([CASE WHEN Rating IS NULL THEN 'bad_rating' END, CASE WHEN NOT regexp_full_match(coalesce(SubmissionTime[:10], ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      OR try_strptime(SubmissionTime[:10], '%Y-%m-%d') IS NULL THEN 'bad_time' END, CASE WHEN ReviewText IS NULL THEN 'null_text' END,
+      CASE WHEN Title IS NULL THEN 'null_title' END, CASE WHEN ProductId IS NULL OR ProductId NOT IN (SELECT ProductId FROM products) THEN 'unknown_product' END]) AS reason,
+    "offset", pos FROM s),
+r AS (SELECT crawl_id, count(DISTINCT ("offset", pos)) AS bad, list(DISTINCT reason) AS found FROM f WHERE reason IS NOT NULL GROUP BY crawl_id),
+v AS (SELECT crawl_id, reviews, coalesce(bad, 0)::BIGINT AS bad_reviews,
+    list_sort(list_concat(coalesce(found, []), CASE WHEN complete THEN [] ELSE ['incomplete'] END)) AS reasons FROM cs LEFT JOIN r USING (crawl_id))
+SELECT crawl_id, len(reasons) = 0 AS exported, reviews, bad_reviews, reasons FROM v"""

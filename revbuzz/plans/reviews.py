@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revbuzz.functions.text import collapse_whitespace, strip_text, word_count
+from revbuzz.functions.text import collapse_whitespace, strip_text, terms, word_count
 from revbuzz.functions.time import submission_instant, utc_day, written_date
 from revbuzz.operators import reviews as R
+from revbuzz.operators.ranking import rank_within
 from revbuzz.sources.tables import read_table
 
 CURRENT_SQL = """WITH cur AS (
@@ -459,3 +460,61 @@ def write_review_table_export(spark: SparkSession, data_dir: str, out_root: str,
     table = review_table_export(spark, data_dir, product_id)
     return csv_sink.write_tagged_csv(table, f"{out_root}/review_table", [
         "Device", "Title", "ReviewText", "SubmissionTime", "UserNickname", "Rating"], order_by=["rank"], tag=tag)
+
+
+def review_comment_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: how many current reviews get an en_US comment, and the median time to the first one.
+
+    The median is exact. Response times are ranked in slices of a day's length, so a product
+    with a large share of all reviews is spread over many tasks.
+    """
+    cur = _current(spark, data_dir, "ProductId", "SubmissionTime")
+    comments = read_table(spark, data_dir, "review_comments", "ReviewId", "ContentLocale", F.col("SubmissionTime").alias("commented_at"))
+    first = comments.where(F.col("ContentLocale") == R.SERVICE_LOCALE).groupBy(F.col("ReviewId").alias("Id")).agg(F.min("commented_at").alias("commented_at"))
+    seconds = (F.unix_micros("commented_at") - F.unix_micros(submission_instant("SubmissionTime"))) / 1_000_000
+    answered = cur.join(first, "Id", "left").select("Id", "ProductId", F.col("commented_at").isNotNull().alias("commented"), seconds.alias("seconds"))
+    totals = answered.groupBy("ProductId").agg(F.count(F.lit(1)).alias("reviews"), F.count(F.when(F.col("commented"), 1)).alias("commented"),
+                                               F.count("seconds").alias("timed"))
+    ranked = rank_within(answered.where("seconds is not null").select("ProductId", "Id", "seconds"), ["ProductId"], [F.col("seconds").asc(), F.col("Id").asc()],
+                         bucket=F.floor(F.col("seconds") / 86_400), bucket_desc=False)
+    middle = (F.col("rank") == F.floor((F.col("timed") + 1) / 2)) | (F.col("rank") == F.floor(F.col("timed") / 2) + 1)
+    medians = ranked.join(totals.select("ProductId", "timed"), "ProductId").where(middle).groupBy("ProductId").agg(F.avg("seconds").alias("median_seconds"))
+    return totals.join(medians, "ProductId", "left").select("ProductId", "reviews", "commented", (F.col("commented") / F.col("reviews")).alias("commented_share"), "median_seconds")
+
+
+REVIEW_COMMENT_RESPONSE_SQL = CURRENT_SQL + """, f AS (SELECT ReviewId AS Id, min(SubmissionTime) AS answered FROM review_comments WHERE ContentLocale = 'en_US' GROUP BY ReviewId),
+t AS (SELECT ProductId, answered, CASE WHEN regexp_full_match(SubmissionTime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})')
+    THEN epoch_us(answered) - epoch_us(TRY_CAST(SubmissionTime AS TIMESTAMPTZ)) END / 1000000 AS seconds FROM cur LEFT JOIN f USING (Id))
+SELECT ProductId, count(*)::BIGINT AS reviews, count(answered)::BIGINT AS commented, count(answered) / count(*) AS commented_share, median(seconds) AS median_seconds
+FROM t GROUP BY ProductId"""
+
+
+def review_complaint_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per product, the k terms whose share of low-rated reviews exceeds their share of the others most clearly.
+
+    Within a product all differences have the same denominator, so integers order
+    them: low * all_other - other * all_low. An empty side counts as one review without the term.
+    """
+    cur = R.service_filter(_current(spark, data_dir, "ProductId", "ContentLocale", "IsRatingsOnly", "ReviewText", "Rating"))
+    rated = cur.where(F.col("ReviewText").isNotNull() & R.is_rated()).select("ProductId", "ReviewText", (F.col("Rating") <= 2).alias("low"))
+    low, other = F.count(F.when(F.col("low"), 1)), F.count(F.when(~F.col("low"), 1))
+    totals = rated.groupBy("ProductId").agg(F.greatest(low, F.lit(1)).alias("all_low"), F.greatest(other, F.lit(1)).alias("all_other"))
+    held = (rated.select("ProductId", "low", F.explode(F.array_distinct(terms("ReviewText"))).alias("term")).groupBy("ProductId", "term")
+            .agg(low.alias("low_reviews"), other.alias("other_reviews")).where("low_reviews > 0").join(totals, "ProductId"))
+    wide = {c: F.col(c).cast("decimal(19,0)") for c in ("low_reviews", "other_reviews", "all_low", "all_other")}
+    excess = wide["low_reviews"] * wide["all_other"] - wide["other_reviews"] * wide["all_low"]
+    order = Window.partitionBy("ProductId").orderBy(F.desc("excess"), "term")
+    top = held.withColumn("excess", excess).where("excess > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.select("ProductId", "rank", "term", "low_reviews", "other_reviews", (F.col("low_reviews") / F.col("all_low")).alias("low_share"),
+                      (F.col("other_reviews") / F.col("all_other")).alias("other_share"))
+
+
+REVIEW_COMPLAINT_TERMS_SQL = CURRENT_SQL + r""", v AS (
+  SELECT Id, ProductId, Rating <= 2 AS low, ReviewText FROM cur
+  WHERE ContentLocale = 'en_US' AND NOT IsRatingsOnly AND ReviewText IS NOT NULL AND Rating BETWEEN 1 AND 5),
+a AS (SELECT ProductId, greatest(count(*) FILTER (WHERE low), 1) AS al, greatest(count(*) FILTER (WHERE NOT low), 1) AS ao FROM v GROUP BY ProductId),
+t AS (SELECT DISTINCT Id, ProductId, low, unnest(regexp_extract_all(lower(ReviewText), '[\p{L}\p{N}]+')) AS term FROM v),
+h AS (SELECT ProductId, term, count(*) FILTER (WHERE low) AS l, count(*) FILTER (WHERE NOT low) AS o FROM t GROUP BY ALL)
+SELECT ProductId, rank, term, l, o, l / al, o / ao FROM (
+  SELECT *, row_number() OVER (PARTITION BY ProductId ORDER BY l * ao - o * al DESC, term)::INTEGER AS rank FROM h JOIN a USING (ProductId) WHERE l * ao > o * al)
+WHERE rank <= 20"""

@@ -177,16 +177,18 @@ def pivot_daily(counts: DataFrame, sources: list[str], value: str, day_col: str
     """Long (day, source, value) to wide: a column per source plus the total.
 
     Missing cells are null. The total counts every source, also those that
-    `sources` does not name and that so have no column.
+    `sources` does not name and that so have no column. Sources shown under one name share its column.
     """
     keys = keys or []
+    shown = F.coalesce(*[F.when(F.col(source_col) == old, new) for old, new in SOURCE_RENAMES.items()], source_col)
+    counts = counts.withColumn(source_col, shown)
+    sources = list(dict.fromkeys(SOURCE_RENAMES.get(s, s) for s in sources))
     named = F.when(F.col(source_col).isin(sources), F.col(source_col)).otherwise(OTHER_SOURCES)
     wide = (counts.withColumn(source_col, named).groupBy(*keys, day_col)
             .pivot(source_col, [*sources, OTHER_SOURCES]).agg(F.sum(value)))
     total = sum((F.coalesce(F.col(f"`{s}`"), F.lit(0)) for s in [*sources, OTHER_SOURCES]), F.lit(0))
     wide = wide.withColumn(TOTAL_COLUMN, total.cast("bigint"))
-    renamed = [F.col(f"`{s}`").alias(SOURCE_RENAMES.get(s, s)) for s in sources]
-    return wide.select(*keys, day_col, *renamed, F.col(f"`{TOTAL_COLUMN}`"))
+    return wide.select(*keys, day_col, *[F.col(f"`{s}`") for s in sources], F.col(f"`{TOTAL_COLUMN}`"))
 
 
 MENTION_SOURCES = ["TWITTER_GRID", "INSTAGRAM_GRID", "FORUM", "BLOG", "NEWS", "VIDEO", "REVIEWS"]
@@ -210,12 +212,18 @@ def daily_mentions(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KE
     return pivot_daily(counts, sources, "mentions")
 
 
+def write_daily_mentions(spark: SparkSession, data_dir: str, out_root: str, tag: str | None = None, **params) -> str:
+    """Write `daily_mentions` as CSV under a run tag, a row per day in order."""
+    table = daily_mentions(spark, data_dir, **params)
+    return csv_sink.write_tagged_csv(table, f"{out_root.rstrip('/')}/daily_mentions", table.columns, order_by=["days"], tag=tag)
+
+
 def activity_daily_table(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """The daily mentions table of every usable activity snapshot, from its JSON.
 
     Series are lined up by position against the first source's days, also where
     they differ in length or start; columns are the sources seen across
-    snapshots (null where a snapshot lacks one).
+    snapshots (null where a snapshot lacks one). `pos` is a row's place in its snapshot.
     """
     snaps = read_table(spark, data_dir, "activity_snapshots", "snapshot_id", "body")
     usable = snaps.where(is_usable(activity_sources(F.col("body"))))
@@ -223,7 +231,13 @@ def activity_daily_table(spark: SparkSession, data_dir: str, tz: str = "UTC") ->
     # Only the distinct source names (a handful of pivot values) reach the driver.
     names_df = usable.select(F.explode(F.transform(activity_sources(F.col("body")), lambda s: s["source"])).alias("n"))
     names = sorted(r[0] for r in names_df.distinct().collect() if r[0] is not None)
-    return pivot_daily(aligned, names, "value", keys=["snapshot_id"])
+    return pivot_daily(aligned, names, "value", keys=["snapshot_id", "pos"])
+
+
+def write_activity_daily_table(spark: SparkSession, data_dir: str, out_root: str, tag: str | None = None) -> str:
+    """Write every snapshot's daily table as CSV under a run tag, a folder each, rows in the widget's order."""
+    table = activity_daily_table(spark, data_dir)
+    return csv_sink.write_tagged_csv(table, f"{out_root.rstrip('/')}/activity_daily", table.columns[2:], order_by=["pos"], partition_by=["snapshot_id"], tag=tag)
 
 
 def write_activity_quarantine(spark: SparkSession, data_dir: str, out_root: str) -> dict:

@@ -43,7 +43,8 @@ def write_csv(df: DataFrame, path: str, columns: list[str], order_by: list[str]
     parts = partition_by or []
     out = df.select(*parts, *columns, *[c for c in (order_by or []) if c not in columns + parts])
     if order_by and parts:
-        out = out.repartition(*parts).sortWithinPartitions(*parts, *order_by)
+        # Ranges split a large group over tasks, and its part files still concatenate in order.
+        out = out.repartitionByRange(*parts, *order_by).sortWithinPartitions(*parts, *order_by)
     elif order_by:
         out = out.orderBy(*order_by)
     out = out.select(*parts, *columns)

@@ -94,15 +94,6 @@ def test_repost_prefix(spark):
     assert [r[0] for r in df.select(strip_repost_prefix("v")).collect()] == ["hello", "RT @x:hello", "rt @x: hi"]
 
 
-def test_payload_field_walks_structs_and_arrays(spark):
-    from revbuzz.functions.payload import payload_field
-    df = spark.createDataFrame([({"q0": {"Results": [{"Id": "1"}, {"Id": "2"}]}},)],
-                               "v struct<q0: struct<Results: array<struct<Id: string>>>>")
-    row = df.select(payload_field("v", "q0", "Results", 1, "Id").alias("a"),
-                    payload_field("v", "q0", "Results", 5, "Id").alias("b")).first()
-    assert (row["a"], row["b"]) == ("2", None)
-
-
 def test_day_labels_ignore_session_time_zone(spark):
     from compare import data_dir, spark_rows
     from revbuzz.plans import mentions, widgets

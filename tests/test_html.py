@@ -54,6 +54,12 @@ def test_html_records_on_spark(spark):
     ('<select><option class="ad">one<option>two</select>', "one"),
     ('<span class="ad"/>bob</span>', "bob"),
     ('<title><div class="ad">x</div></title><p class="ad">y', "y"),
+    ('<div class="ad">a<table><tr><td>b</div>c</td></tr></table>d</div>e', "abcd"),
+    ('<span class="ad">a<div>b</span>c</div>d</span>e', "abcd"),
+    ('<table><tr><td class="ad">a<table><tr><td>b</td></tr></table>c</td><td>d</table>', "abc"),
+    ('<ul><li class="ad">a<ul>b</li>c</ul>d</li>e</ul>', "abcd"),
+    ('<h2 class="ad">a</h3>b', "a"),
+    ('<p class="ad">a<iframe><div>b</iframe>c', "a<div>bc"),
     ('<textarea><div class="ad">x</div></textarea><p class="ad">y', "y"),
 ])
 def test_tree_follows_html_rules(html, text):

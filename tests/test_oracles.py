@@ -3,14 +3,15 @@
 import pytest
 
 from compare import assert_same, data_dir
-from revbuzz.plans import crawls, html, mentions, reviews, widgets
+from revbuzz.plans import crawls, history, html, mentions, reviews, widgets
 
 CASES = [
     (reviews, n) for n in [
         "review_filter", "total_results", "review_stats", "review_filtered_stats", "newest_reviews_ranked",
         "review_page_slices", "device_lookup", "submission_dates", "review_text_cleanup", "review_includes",
         "review_comments_top3", "product_review_summary", "author_activity", "rating_trend_monthly",
-        "review_edit_history", "review_quarantine", "review_upsert", "review_table_export"]
+        "review_edit_history", "review_quarantine", "review_upsert", "review_table_export", "review_comment_response",
+        "review_complaint_terms"]
 ] + [
     (mentions, n) for n in [
         "us_english_mentions", "keyword_mentions", "source_daily_counts", "sentiment_shares",
@@ -20,8 +21,9 @@ CASES = [
 ] + [
     (crawls, n) for n in [
         "review_page_decode", "crawl_progress", "crawl_completeness", "crawl_resume_plan", "crawl_audit",
-        "review_unnest", "crawl_duplicate_reviews", "review_export", "review_pages_merge", "review_crawl_plan"]
-] + [(html, "page_class_text")] + [
+        "review_unnest", "crawl_duplicate_reviews", "review_export", "review_pages_merge", "review_crawl_plan",
+        "crawl_changes", "crawl_freshness", "strict_review_export"]
+] + [(html, "page_class_text"), (history, "activity_history"), (history, "mention_keyword_index")] + [
     (widgets, n) for n in ["sentiment_report", "sentiment_stack", "activity_points", "daily_mentions",
                           "activity_series_align", "activity_snapshot_check", "latest_snapshot_per_keyword"]]
 
@@ -38,7 +40,7 @@ def test_report_matches_sql(spark, module, name, scale):
 def test_crawl_reports_at_larger_scale(spark):
     folder = data_dir("sf0.1")
     for name in ["review_page_decode", "crawl_completeness", "crawl_resume_plan", "crawl_audit", "review_unnest",
-                 "crawl_duplicate_reviews", "review_export", "review_pages_merge"]:
+                 "crawl_duplicate_reviews", "review_export", "review_pages_merge", "crawl_changes", "crawl_freshness", "strict_review_export"]:
         assert_same(getattr(crawls, name)(spark, folder), getattr(crawls, name.upper() + "_SQL"), folder)
 
 

@@ -212,8 +212,8 @@ def test_activity_daily_table(spark):
         for p, point in enumerate(src[0]["mentions"]):
             by_name = {s["source"]: _int(s["mentions"][p]["mention"]) if p < len(s["mentions"]) else None for s in src}
             cells = [by_name.get(n) for n in order]
-            want.append((sid, _day(point["dateTime"]), *cells, sum(c or 0 for c in cells)))
+            want.append((sid, p, _day(point["dateTime"]), *cells, sum(c or 0 for c in cells)))
     got = widgets.activity_daily_table(spark, data_dir("sf0.01"))
     renames = {"TWITTER_GRID": "TWITTER", "INSTAGRAM_GRID": "INSTAGRAM"}
-    assert got.columns == ["snapshot_id", "days", *[renames.get(n, n) for n in order], "ALL SOURCES"]
+    assert got.columns == ["snapshot_id", "pos", "days", *[renames.get(n, n) for n in order], "ALL SOURCES"]
     assert spark_rows(got) == canon(want)

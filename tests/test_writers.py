@@ -31,3 +31,15 @@ def test_csv_exports_carry_headers(spark):
     bad = spark.read.parquet(q["quarantine"])
     assert bad.count() == reviews.review_quarantine(spark, data_dir("sf0.01")).count()
     assert "reasons" in bad.columns
+
+
+def test_daily_tables_as_csv_keep_their_rows_in_order(spark):
+    out = _tmp("daily")
+    table = widgets.daily_mentions(spark, data_dir("sf0.01"))
+    path = widgets.write_daily_mentions(spark, data_dir("sf0.01"), out)
+    days = [line.split(",")[0] for f in sorted(glob.glob(f"{path}/*.csv")) for line in open(f, encoding="utf-8").read().splitlines()[1:]]
+    assert days == sorted(r.days for r in table.collect()) and _first_lines(path) == {",".join(table.columns)}
+    path = widgets.write_activity_daily_table(spark, data_dir("sf0.01"), out)
+    table = widgets.activity_daily_table(spark, data_dir("sf0.01"))
+    assert _first_lines(path) == {",".join(table.columns[2:])}
+    assert len(glob.glob(f"{path}/snapshot_id=*")) == table.select("snapshot_id").distinct().count()
