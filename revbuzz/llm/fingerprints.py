@@ -1,6 +1,6 @@
 """Document fingerprints from closed syncmers.
 
-A text is read as words (runs without white space, cut after `WORD` characters).
+A text is read as words: runs without white space, and single characters in scripts that put no spaces between words.
 Of every run of five words the hashes of its four inner word pairs are
 compared; the run is an anchor when the least of them lies at either edge. This
 depends on the run alone, so an edit moves no anchor outside the words it
@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = 16
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+WORD = rf"([{UNSPACED}]|[^\s{UNSPACED}]+)"
 SIZE = 64
 # Documents whose ids fall into one slice are put in order by one task.
 SLICE_IDS = 512
@@ -26,7 +27,7 @@ SLICE_IDS = 512
 def add_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add array column `name` of (place, hash): the anchors of `text`, in text order."""
     words, pairs, runs = f"{name}_words", f"{name}_pairs", f"{name}_runs"
-    df = df.withColumn(words, F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"(\S{{1,{WORD}}})")), lambda w: F.xxhash64(w)))
+    df = df.withColumn(words, F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD)), lambda w: F.xxhash64(w)))
     df = df.withColumn(pairs, F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
 
     def run(first: Column, i: Column) -> Column:

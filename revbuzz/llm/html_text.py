@@ -32,17 +32,20 @@ CLOSES = {
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "body": ({"head"}, set()),
 }
+HEAD_CONTENT = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 CELL_EDGE = {"td", "th", "caption", "table"}
 TABLE_PARTS = CELL_EDGE | {"tr", "thead", "tbody", "tfoot"}
-UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+NO_BOX = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 LINE, GAP = 1, 2
 
 
 class Element:
     """An open element; `out` collects text and breaks, shared with the parent unless it is laid out on its own."""
 
-    def __init__(self, tag: str, parent: Element | None, shown: bool):
-        self.tag, self.shown = tag, shown
+    def __init__(self, tag: str, parent: Element | None, gone: bool = False, visible: bool = True):
+        # What is gone takes its content along; in what is only invisible, an element may be visible again.
+        self.tag, self.gone, self.visible = tag, gone, visible
         self.own = parent is None or tag in ("li", "dd", "td", "th", "table", "blockquote")
         self.out: list[str | int] = [] if self.own else parent.out
         self.rows: list[list[str]] = []
@@ -76,10 +79,12 @@ def align(rows: list[list[str]]) -> str:
 class PageText(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Element("", None, True)
+        self.root = Element("", None)
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
+            self.close_last()
         if tag in BLOCKS:
             self.close_until({"p"}, CELL_EDGE | {"button"})
         if tag in CLOSES:
@@ -88,14 +93,16 @@ class PageText(HTMLParser):
             self.handle_starttag("tr", [])
         parent = self.open[-1]
         if tag == "br":
-            parent.out.append("\n" if parent.shown else "")
-        elif tag in BLOCKS and parent.shown:
+            parent.out.append("\n" if parent.visible and not parent.gone else "")
+        elif tag in BLOCKS and not parent.gone:
             parent.out.append(self.space_around(tag))
         if tag in VOID:
             return
         values = dict(attrs)
-        hidden = tag in NEVER_SHOWN or "hidden" in values or UNSEEN.search(values.get("style") or "")
-        self.open.append(Element(tag, parent, parent.shown and not hidden))
+        style = values.get("style") or ""
+        gone = parent.gone or tag in NEVER_SHOWN or "hidden" in values or bool(NO_BOX.search(style))
+        stated = VISIBILITY.findall(style)
+        self.open.append(Element(tag, parent, gone, stated[-1].lower() == "visible" if stated else parent.visible))
         if tag == "ol" and re.fullmatch(r"-?\d{1,9}", values.get("start") or ""):
             self.open[-1].items = int(values["start"]) - 1
 
@@ -103,8 +110,16 @@ class PageText(HTMLParser):
         self.close_until({tag}, {"table"} if tag in TABLE_PARTS - {"table"} else set() if tag == "table" else CELL_EDGE)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.close_last()
         top = self.open[-1]
-        if top.shown and top.tag not in ("table", "tr", "tbody", "thead", "tfoot"):
+        if top.tag in TABLE_PARTS - {"td", "th", "caption"}:
+            if not data.strip():
+                return
+            # Text outside the cells is shown before the table.
+            tables = [depth for depth, element in enumerate(self.open) if element.tag == "table"]
+            top = self.open[tables[-1] - 1] if tables else top
+        if top.visible and not top.gone:
             top.out.append(data.strip("\n") if top.keep_space else re.sub(r"[ \t\n\r\f]+", " ", data))
 
     def space_around(self, tag: str) -> int:
@@ -136,7 +151,7 @@ class PageText(HTMLParser):
 
     def close_last(self) -> None:
         element, parent = self.open.pop(), self.open[-1]
-        if not element.shown:
+        if element.gone:
             return
         if element.tag in ("td", "th"):
             row = next((e for e in self.inside_table() if e.tag == "tr"), parent)
@@ -159,7 +174,7 @@ class PageText(HTMLParser):
                 marker = f"{of.items}. " if of.tag == "ol" else "- "
             if element.tag != "table":
                 text = marker + text.replace("\n", "\n" + " " * len(marker)) if text else ""
-            parent.out += [text] if text else []
+            parent.out += [self.space_around(element.tag) if element.tag == "table" else "", text] if text else []
         if element.tag in BLOCKS:
             parent.out.append(self.space_around(element.tag))
 

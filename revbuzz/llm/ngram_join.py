@@ -9,6 +9,8 @@ sets. The result is every document's component over these links.
    two linked sets must have at least `MATCHES` of these in common.
 3. Index lists are cut by position and set size: an entry whose position leaves
    too few later shingles for a link is skipped without looking at the texts.
+   Pairs form only where both positions leave room for all shingles that a link needs. So
+   texts made from one template, which share nothing rarer, form no pairs.
 4. Sets derive their answers from a highly similar one: every set is first
    compared with the leader of its lists, the set with the fewest rarer
    shingles. Members linked to it share its component, so no pair among them is
@@ -129,11 +131,11 @@ def _common_needed(percent: int, size: Column, other: Column) -> Column:
     return F.ceil(percent * (size + other) / (100 + percent))
 
 
-def _may_link(percent: int) -> Column:
-    """Whether entries x and y of one index list leave room for a link, by sizes and positions."""
+def _may_link(percent: int, before: int = MATCHES - 1) -> Column:
+    """Whether entries x and y of one index list leave room for a link, by sizes and positions, after `before` earlier matches."""
     later = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos"))
     return ((100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-            & (later + (MATCHES - 1) >= _common_needed(percent, F.col("x.size"), F.col("y.size"))))
+            & (later + before >= _common_needed(percent, F.col("x.size"), F.col("y.size"))))
 
 
 def _marks_allow(percent: int) -> Column:
@@ -149,9 +151,16 @@ def _smaller_first(entries: DataFrame) -> DataFrame:
 
 
 def _with_enough_matches(entries: DataFrame, percent: int) -> DataFrame:
-    """The pairs x, y that meet in as many lists as two linked sets must, with their sizes and last common positions."""
+    """The pairs x, y that meet in as many lists as two linked sets must, with their sizes."""
     return (entries.groupBy(F.col("x.member").alias("member"), F.col("y.member").alias("other"), F.col("x.size").alias("a"), F.col("y.size").alias("b"))
-            .agg(F.count("*").alias("count"), F.max("x.pos").alias("a_pos"), F.max("y.pos").alias("b_pos")).where(F.col("count") >= F.least(F.lit(MATCHES), _common_needed(percent, F.col("a"), F.col("b")))))
+            .agg(F.count("*").alias("count")).where(F.col("count") >= F.least(F.lit(MATCHES), _common_needed(percent, F.col("a"), F.col("b")))))
+
+
+def _enough_common(percent: int) -> Column:
+    """Whether a pair's rarest shingles, in `common` and sorted like both sets, allow a link: at most those after the last common one can follow."""
+    needed, last = _common_needed(percent, F.col("a"), F.col("b")), F.element_at("common", -1)
+    later = F.least(F.col("a") - F.array_position("rare_a", last), F.col("b") - F.array_position("rare_b", last))
+    return (F.size("common") >= F.least(F.lit(MATCHES), needed)) & (F.size("common") + later >= needed)
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -198,7 +207,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     links = _linked(nearest, docs, width, percent)
     known = connected_components(links, "member", "other")
 
-    placed = (shared.join(known.withColumnRenamed("node", "member"), "member", "left")
+    # The first match of a linked pair stands early in both sets, whatever the partner's size.
+    early = shared.where(F.col("size") - F.col("pos") >= F.ceil(percent * F.col("size") / 100))
+    placed = (early.join(known.withColumnRenamed("node", "member"), "member", "left")
               .withColumn("component", F.coalesce("component", "member")))
     main = placed.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
     open_lists = placed.join(main.drop("last"), "token").join(sets.select("member", "marks"), "member").select(
@@ -207,11 +218,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     y = open_lists.select("token", F.col("entry").alias("y"))
     both = (F.col("x.component") != F.col("y.component")) & (
         (F.col("y.component") == F.col("main")) | (F.col("x.member") < F.col("y.member")))
-    # Common shingles come in the same order in both sets, so at most those after the last one found can follow.
-    most = F.col("count") + F.least(F.col("a") - F.col("a_pos"), F.col("b") - F.col("b_pos")) - 1
-    met = x.join(y, (x["token"] == y["token"]) & both & _may_link(percent) & _marks_allow(percent))
-    pairs = (_with_enough_matches(_smaller_first(met), percent)
-             .where(most >= _common_needed(percent, F.col("a"), F.col("b")))
+    met = _smaller_first(x.join(y, (x["token"] == y["token"]) & both & _may_link(percent, before=0) & _marks_allow(percent)))
+    formed = met.select(F.col("x.member").alias("member"), F.col("y.member").alias("other"), F.col("x.size").alias("a"), F.col("y.size").alias("b")).distinct()
+    pairs = (formed.join(sets.select("member", F.col("rare").alias("rare_a")), "member")
+             .join(sets.select(F.col("member").alias("other"), F.col("rare").alias("rare_b")), "other")
+             .withColumn("common", F.array_intersect("rare_a", "rare_b")).where(_enough_common(percent))
              .select("member", "other").transform(_stored))
     if not pairs.isEmpty():
         more = _linked(pairs, docs, width, percent)

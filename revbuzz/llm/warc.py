@@ -3,7 +3,8 @@
 Every record is hashed, records are grouped by the range of the archive that their
 offset lies in, and ranges are joined `FANOUT` at a time up to one root per archive.
 Equal roots prove equal archives. Below roots that differ only the branches that
-differ are followed, down to the records.
+differ are followed, down to the records. A copy's records go to the ranges of the original by
+their page ids, so damage that changes a length moves no other record.
 
 A page with a null address or body has an empty one. Records are ordered by page id,
 rows without an id first, and repeated rows are records of their own. An archive or
@@ -44,43 +45,58 @@ def record_index(pages: DataFrame) -> DataFrame:
     return hashed.select("archive", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "digest", "page_id")
 
 
-def hash_tree(index: DataFrame) -> DataFrame:
-    """Return (archive, level, node, digest): hashes of offset ranges, the root being node 0 of the top level."""
-    level = index.select("archive", F.floor(F.col("offset") / RANGE_BYTES).alias("node"), "offset", "digest")
-    tree = None
-    for height in range(LEVELS):
-        parts = F.sort_array(F.collect_list(F.struct("offset", "digest")))
-        level = level.groupBy("archive", "node").agg(F.sha2(F.to_json(parts), 256).alias("digest"))
-        layer = level.select("archive", F.lit(height).alias("level"), "node", "digest")
-        tree = layer if tree is None else tree.unionByName(layer)
-        level = level.select("archive", F.floor(F.col("node") / FANOUT).alias("node"), F.col("node").alias("offset"), "digest")
+def range_starts(index: DataFrame) -> DataFrame:
+    """Return (archive, starts): the first page id of every range of `RANGE_BYTES` in each archive, ascending."""
+    ranges = index.groupBy("archive", F.floor(F.col("offset") / RANGE_BYTES)).agg(F.min("page_id").alias("start"))
+    return ranges.groupBy("archive").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+
+
+def in_ranges(index: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add `node`, the range that each record belongs to by its page id; rows without one go by their digests."""
+    before = F.size(F.filter("starts", lambda start: start <= F.col("page_id")))
+    node = F.when(F.col("page_id").isNull(), F.pmod(F.xxhash64("digest"), F.lit(FANOUT ** 4))).otherwise(F.greatest(before - 1, F.lit(0)))
+    return index.join(starts, "archive", "left").withColumn("node", node.cast("long")).drop("starts")
+
+
+def hash_tree(records: DataFrame) -> list[DataFrame]:
+    """Hashes of the ranges in `records`, and of `FANOUT` nodes at a time above them; one (archive, node, digest) per level, roots last."""
+    level = records.select("archive", "node", F.coalesce("page_id", F.lit(0)).alias("place"), "digest")
+    tree = []
+    for _ in range(LEVELS):
+        parts = F.sort_array(F.collect_list(F.struct("place", "digest")))
+        tree.append(level.groupBy("archive", "node").agg(F.sha2(F.to_json(parts), 256).alias("digest")).checkpoint())
+        level = tree[-1].select("archive", F.floor(F.col("node") / FANOUT).alias("node"), F.col("node").alias("place"), "digest")
     return tree
 
 
-def _differing(a: DataFrame, b: DataFrame, key: list[str]) -> DataFrame:
-    joined = a.join(b.withColumnRenamed("digest", "other_digest"), key, "full")
-    return joined.where(~F.col("digest").eqNullSafe(F.col("other_digest")))
+def _only_in(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The records of `a` that `b` lacks, numbered within their page id; equal records are matched one to one."""
+    nth = F.row_number().over(Window.partitionBy("archive", "page_id", "digest").orderBy("offset"))
+    a, b = a.withColumn("nth", nth), b.withColumn("nth", nth)
+    same = [a[c].eqNullSafe(b[c]) for c in ("archive", "page_id", "digest", "nth")]
+    return a.join(b, same[0] & same[1] & same[2] & same[3], "left_anti").select(
+        "archive", "page_id", "offset", F.row_number().over(Window.partitionBy("archive", "page_id").orderBy("digest", "nth")).alias("nth"))
 
 
 def fixity_audit(original: DataFrame, copy: DataFrame) -> DataFrame:
-    """Return (archive, offset, page_id, fault) for every place where two record indexes differ.
+    """Return (archive, offset, page_id, fault) for every record in which two indexes differ.
 
-    fault is `changed`, `missing` (only in the original) or `added` (only in the copy).
+    fault is `changed`, `missing` (only in the original) or `added` (only in the copy). The
+    offset is that in the original, for an added record that in the copy.
     """
     checkpoint_root(original.sparkSession)
-    original, copy = original.checkpoint(), copy.checkpoint()
-    trees = [hash_tree(index).checkpoint() for index in (original, copy)]
+    starts = range_starts(original).checkpoint()
+    sides = [in_ranges(index, starts).checkpoint() for index in (original, copy)]
+    trees = [hash_tree(side) for side in sides]
     suspects = None
-    for height in reversed(range(LEVELS)):
-        layers = [tree.where(F.col("level") == height).select("archive", "node", "digest") for tree in trees]
+    for layers in reversed(list(zip(*trees))):
         if suspects is not None:
-            layers = [layer.withColumn("above", F.floor(F.col("node") / FANOUT)).join(suspects, ["archive", "above"], "left_semi").drop("above")
-                      for layer in layers]
-        nodes = _differing(*layers, ["archive", "node"])
-        suspects = nodes.select("archive", F.col("node").alias("above")).checkpoint()
-    ranges = [index.withColumn("above", F.floor(F.col("offset") / RANGE_BYTES)).join(suspects, ["archive", "above"], "left_semi")
-              for index in (original, copy)]
-    a = ranges[0].select("archive", "offset", "digest", "page_id")
-    b = ranges[1].select("archive", "offset", "digest", F.col("page_id").alias("other_page_id"))
-    fault = F.when(F.col("other_digest").isNull(), "missing").when(F.col("digest").isNull(), "added").otherwise("changed")
-    return _differing(a, b, ["archive", "offset"]).select("archive", "offset", F.coalesce("page_id", "other_page_id").alias("page_id"), fault.alias("fault"))
+            layers = [layer.withColumn("above", F.floor(F.col("node") / FANOUT)).join(suspects, ["archive", "above"], "left_semi") for layer in layers]
+        joined = layers[0].join(layers[1].withColumnRenamed("digest", "other_digest"), ["archive", "node"], "full")
+        suspects = joined.where(~F.col("digest").eqNullSafe(F.col("other_digest"))).select("archive", F.col("node").alias("above")).checkpoint()
+    a, b = (side.join(suspects.withColumnRenamed("above", "node"), ["archive", "node"], "left_semi") for side in sides)
+    gone, new = _only_in(a, b), _only_in(b, a).select(F.col("archive").alias("new_archive"), F.col("page_id").alias("new_id"), F.col("offset").alias("new_offset"), F.col("nth").alias("new_nth"))
+    same_place = (gone["archive"] == new["new_archive"]) & gone["page_id"].eqNullSafe(new["new_id"]) & (gone["nth"] == new["new_nth"])
+    fault = F.when(F.col("new_archive").isNull(), "missing").when(F.col("archive").isNull(), "added").otherwise("changed")
+    return gone.join(new, same_place, "full").select(F.coalesce("archive", "new_archive").alias("archive"), F.coalesce("offset", "new_offset").alias("offset"),
+                                                     F.coalesce("page_id", "new_id").alias("page_id"), fault.alias("fault"))

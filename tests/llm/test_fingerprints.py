@@ -12,6 +12,13 @@ def test_likeness_follows_the_shared_part(rows):
         assert abs(r.got - r.expected) < 0.2 and (r.expected not in (0.0, 1.0) or r.got == r.expected)
 
 
+def test_one_more_character_in_a_script_without_spaces(rows):
+    # Made-up text of common characters; one more in front or in the middle moves no other anchor.
+    text = "".join(chr(0x4E00 + i * i * 31 % 3000) for i in range(2000))
+    df = add_sketch(add_sketch(rows("a string, b string", (text, "好" + text), (text, text[:900] + "好" + text[900:])), "a", "x"), "b", "y")
+    assert all(r.got > 0.9 for r in df.select(likeness("x", "y").alias("got")).collect())
+
+
 def test_next_document(spark, rows):
     schema = "doc_id long, text string, slice int"
     ids = [-3, 0, 511, 512, 513, 5000, 4_000_000, 2**40]

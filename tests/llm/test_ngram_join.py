@@ -78,6 +78,14 @@ def test_short_copies_that_quote_a_third_text(spark, rows, width, percent, words
     assert got == expected(texts, width, percent)
 
 
+def test_texts_made_from_one_template(spark, rows):
+    template = " ".join(f"t{i}" for i in range(19))
+    texts = {i: f"{template} a{i} b{i} c{i}" for i in range(300)} | {1000 + i: f"{template} a{i} b{i} c{i} d" for i in range(0, 300, 7)}
+    docs = rows("doc_id long, text string", *texts.items())
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, 3, 90).collect()}
+    assert got == expected(texts, 3, 90)
+
+
 def test_equal_sets_have_one_id_wherever_they_stand():
     texts = [t for i in range(50) for t in ("the same few words again", f"another text, number {i}")]
     batch = pa.record_batch({"doc_id": pa.array(range(100), pa.int64()), "text": texts})

@@ -34,7 +34,11 @@ def test_layout():
 
 
 @pytest.mark.parametrize("html,text", [("", ""), ("plain", "plain"), ("<td>a<td>b", "a  b"), ("</div></p>x", "x"), ("a<!-- b -->c", "ac"),
-                                       ("<div>" * 20_000 + "deep", "deep"), ("<p>a</p>" * 3, "a\n\na\n\na"), ("<b>unclosed", "unclosed")])
+                                       ("<div>" * 20_000 + "deep", "deep"), ("<p>a</p>" * 3, "a\n\na\n\na"), ("<b>unclosed", "unclosed"),
+                                       ("<html><head><title>T</title><p>Hello", "Hello"), ("<head><meta charset=x>Hello", "Hello"),
+                                       ("a<table>stray<tr>too<td>b<td>c</table>d", "a\n\nstraytoo\n\nb  c\n\nd"),
+                                       ("<div style='visibility:hidden'>a<b style='visibility: visible'>b</b>c</div>d", "b\nd"),
+                                       ("<div style='display:none'>a<b style='visibility:visible'>b</b></div>d", "d")])
 def test_odd_pages(html, text):
     assert page_text(html) == text
 
@@ -47,12 +51,17 @@ def test_extract_text(spark, rows):
 
 
 def test_audit_finds_damage(spark, rows):
-    schema = "page_id long, url string, html string, digest string"
-    pages = [(i, f"u{i}", "body %d " % i * 900, "x") for i in range(60)] + [(2000, None, None, "x"), (None, "u", "x", "x"), (3000, "u", "only here", "x")]
-    # Damage made up for the test: one changed body of equal length, one archive missing.
-    damaged = [(i, u, h.replace("body", "bady", 1) if i == 41 else h, d) for i, u, h, d in pages if i != 3000]
+    schema = "page_id long, url string, html string, digest string, node int"
+    pages = [(i, f"u{i}", "body %d " % i * 900, "x", 1) for i in range(300)] + [(2000, None, None, "x", 1), (None, "u", "x", "x", 1), (3000, "u", "only here", "x", 1)]
+    pages += [(50, "u50", "body 50 " * 900, "x", 1), (51, "u51", "a second text", "x", 1), (1500, "u", "long " * 400_000, "x", 1)]
+    # Damage made up for the test: bodies changed, longer and shorter, pages missing and added, one archive missing.
+    changed = {41: "body", 42: "body 42 " * 900 + "!", 43: "", 1500: "long " * 399_999}
+    damaged = [(i, u, changed.get(i, h), d, n) for i, u, h, d, n in pages if i not in (3000, 60)] + [(350, "u", "new", "x", 1), (7000, "u", "new", "x", 1)]
     index = record_index(rows(schema, *pages))
     found = fixity_audit(index, record_index(rows(schema, *damaged))).collect()
-    assert sorted((r.page_id, r.fault) for r in found) == [(41, "changed"), (3000, "missing")]
+    assert sorted((r.page_id, r.fault) for r in found) == [(41, "changed"), (42, "changed"), (43, "changed"), (60, "missing"), (350, "added"),
+                                                           (1500, "changed"), (3000, "missing"), (7000, "added")]
+    once = record_index(rows(schema, *(p for i, p in enumerate(pages) if i != 50)))
+    assert [(r.page_id, r.fault) for r in fixity_audit(index, once).collect()] == [(50, "missing")]
     assert fixity_audit(index, index).count() == 0
     assert fixity_audit(index.limit(0), index.limit(0)).count() == 0
