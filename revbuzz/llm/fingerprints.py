@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
-WORD = rf"([{UNSPACED}]|[^\s{UNSPACED}]+)"
+# Thai, Lao, Tibetan, Burmese and Khmer; Japanese syllables; Chinese characters. Ranges match faster than names of scripts.
+UNSPACED = r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+WORD = rf"([^\s{UNSPACED}]++|[{UNSPACED}])"
 SIZE = 64
 # Documents whose ids fall into one slice are put in order by one task.
 SLICE_IDS = 512
