@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revbuzz.functions.text import strip_repost_prefix
+from revbuzz.functions.text import strip_repost_prefix, terms
 from revbuzz.functions.time import day_label, utc_day, week_monday, whole_seconds_between, written_date
 from revbuzz.operators import mentions as M
 from revbuzz.operators.reviews import current_reviews
@@ -336,6 +336,41 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     return top.select("term", F.col("n").cast("double").alias("count_estimate"))
 
 
+def trending_terms(spark: SparkSession, data_dir: str, k: int = 20, weeks: int = 4) -> DataFrame:
+    """Per week, the k terms whose share of mentions rose most clearly above that of the `weeks` weeks before.
+
+    Terms are ranked by the z-score of the two shares. Each weekly count goes to its own week
+    and to the weeks that look back at it, so one grouping per term compares them all.
+    """
+    dated = _mentions(spark, data_dir, "ts", "content").withColumn("week", week_monday(utc_day("ts")))
+
+    def compared(counts: DataFrame, *keys: str) -> DataFrame:
+        sides = [F.struct(F.date_add("week", 7 * later).alias("week"), (F.col("n") if later == 0 else F.lit(0)).cast("long").alias("now"),
+                          (F.col("n") if later else F.lit(0)).cast("long").alias("earlier")) for later in range(weeks + 1)]
+        return counts.select(*keys, F.inline(F.array(*sides))).groupBy("week", *keys).agg(F.sum("now").alias("now"), F.sum("earlier").alias("earlier"))
+
+    totals = compared(dated.groupBy("week").agg(F.count(F.lit(1)).alias("n"))).where("now > 0 and earlier > 0").select(
+        "week", F.col("now").alias("n"), F.col("earlier").alias("e"))
+    held = dated.select("week", F.explode(F.array_distinct(terms("content"))).alias("term")).groupBy("week", "term").agg(F.count(F.lit(1)).alias("n"))
+    both = compared(held, "term").join(totals, "week").where(F.col("now") * F.col("e") > F.col("earlier") * F.col("n"))
+    p = (F.col("now") + F.col("earlier")) / (F.col("n") + F.col("e"))
+    score = (F.col("now") / F.col("n") - F.col("earlier") / F.col("e")) / F.sqrt(p * (1 - p) * (1 / F.col("n") + 1 / F.col("e")))
+    order = Window.partitionBy("week").orderBy(F.desc("score"), "term")
+    top = both.withColumn("score", F.round(score, 9)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.select("week", "rank", "term", F.col("now").alias("mentions"), F.col("earlier").alias("earlier_mentions"), "score")
+
+
+TRENDING_TERMS_SQL = DEDUP_SQL + r""", w AS (SELECT mention_id, content, date_trunc('week', timezone('UTC', ts))::DATE AS week FROM m),
+a AS (SELECT week, count(*) AS n FROM w GROUP BY week),
+b AS (SELECT x.week, x.n, sum(y.n) AS e FROM a x JOIN a y ON y.week < x.week AND y.week >= x.week - INTERVAL 28 DAY GROUP BY ALL),
+t AS (SELECT week, term, count(*) AS c FROM (SELECT DISTINCT mention_id, week, unnest(regexp_extract_all(lower(content), '[\p{L}\p{N}]+')) AS term FROM w) GROUP BY ALL),
+s AS (SELECT b.week, n, e, x.term, x.c, coalesce(sum(y.c), 0) AS d FROM b JOIN t x USING (week)
+  LEFT JOIN t y ON y.term = x.term AND y.week < b.week AND y.week >= b.week - INTERVAL 28 DAY GROUP BY ALL),
+z AS (SELECT *, round((c / n - d / e) / sqrt((c + d) / (n + e) * (1 - (c + d) / (n + e)) * (1 / n + 1 / e)), 9) AS score FROM s WHERE c * e > d * n)
+SELECT week, rank, term, c::BIGINT, d::BIGINT, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY week ORDER BY score DESC, term)::INTEGER AS rank FROM z) WHERE rank <= 20"""
+
+
 def account_mention_sessions(spark: SparkSession, data_dir: str, lateness_hours: int = 24,
                              gap_minutes: int = 30) -> DataFrame:
     """Posting sessions per account: mentions separated by gaps over 30 minutes.

@@ -518,3 +518,31 @@ h AS (SELECT ProductId, term, count(*) FILTER (WHERE low) AS l, count(*) FILTER
 SELECT ProductId, rank, term, l, o, l / al, o / ao FROM (
   SELECT *, row_number() OVER (PARTITION BY ProductId ORDER BY l * ao - o * al DESC, term)::INTEGER AS rank FROM h JOIN a USING (ProductId) WHERE l * ao > o * al)
 WHERE rank <= 20"""
+
+
+def product_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review count and mean rating that each product showed at the end of a day, for days on which a version of a review of it begins.
+
+    A version adds its review on the day it begins and takes it away on the day of
+    the next one, so running sums over a product's days give every day's state.
+    """
+    versions = read_table(spark, data_dir, "review_records", "Id", "LastModificationTime", "ProductId", "Rating").dropDuplicates(["Id", "LastModificationTime"])
+    order = Window.partitionBy("Id").orderBy("LastModificationTime")
+    days = versions.select("ProductId", "Rating", utc_day("LastModificationTime").alias("day"), utc_day(F.lead("LastModificationTime").over(order)).alias("until"))
+    steps = F.array(F.struct("day", F.lit(1).alias("step")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("step")))
+    changes = days.select("ProductId", "Rating", F.inline(steps)).where("day is not null")
+    rated = F.when(R.is_rated(), F.col("step"))
+    daily = changes.groupBy("ProductId", "day").agg(F.max("step").alias("begins"), F.sum("step").alias("reviews"), F.coalesce(F.sum(rated), F.lit(0)).alias("rated"),
+                                                    F.coalesce(F.sum(rated * F.col("Rating")), F.lit(0)).alias("stars"))
+    upto = Window.partitionBy("ProductId").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    shown = daily.select("ProductId", "day", "begins", *[F.sum(c).over(upto).alias(c) for c in ("reviews", "rated", "stars")])
+    return shown.where("begins = 1").select("ProductId", "day", "reviews", "rated", (F.col("stars") / F.nullif("rated", F.lit(0))).alias("avg_rating"))
+
+
+PRODUCT_RATING_HISTORY_SQL = """WITH v AS (SELECT DISTINCT Id, ProductId, Rating, LastModificationTime AS began, timezone('UTC', LastModificationTime)::DATE AS day FROM review_records),
+d AS (SELECT DISTINCT ProductId, day FROM v),
+e AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY Id, day ORDER BY began DESC) = 1),
+s AS (SELECT *, lead(day) OVER (PARTITION BY Id ORDER BY day) AS until FROM e)
+SELECT d.ProductId, d.day, count(s.Id)::BIGINT AS reviews, (count(s.Id) FILTER (WHERE Rating BETWEEN 1 AND 5))::BIGINT AS rated,
+  avg(Rating) FILTER (WHERE Rating BETWEEN 1 AND 5) AS avg_rating
+FROM d LEFT JOIN s ON s.ProductId = d.ProductId AND s.day <= d.day AND (until IS NULL OR until > d.day) GROUP BY ALL"""

@@ -11,13 +11,13 @@ CASES = [
         "review_page_slices", "device_lookup", "submission_dates", "review_text_cleanup", "review_includes",
         "review_comments_top3", "product_review_summary", "author_activity", "rating_trend_monthly",
         "review_edit_history", "review_quarantine", "review_upsert", "review_table_export", "review_comment_response",
-        "review_complaint_terms"]
+        "review_complaint_terms", "product_rating_history"]
 ] + [
     (mentions, n) for n in [
         "us_english_mentions", "keyword_mentions", "source_daily_counts", "sentiment_shares",
         "keyword_sentiment_shares", "keyword_top_terms", "keyword_latest_mentions", "mention_facet_counts",
         "mention_ingest", "late_arrival_profile", "top_accounts", "duplicate_mention_content",
-        "device_mention_counts", "device_buzz_vs_reviews", "account_mention_sessions"]
+        "device_mention_counts", "device_buzz_vs_reviews", "account_mention_sessions", "trending_terms"]
 ] + [
     (crawls, n) for n in [
         "review_page_decode", "crawl_progress", "crawl_completeness", "crawl_resume_plan", "crawl_audit",
