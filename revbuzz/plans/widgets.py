@@ -14,6 +14,7 @@ from revbuzz.functions.numbers import to_int
 from revbuzz.functions.time import epoch_ms_day
 from revbuzz.operators import mentions as M
 from revbuzz.plans.mentions import DEFAULT_KEYWORD, daily_mention_counts
+from revbuzz.session import stored
 from revbuzz.sources import csv_sink
 from revbuzz.sources.tables import read_table
 from revbuzz.sources.widgets import SHARE_FIELDS, activity_sources, sentiment_rows, share
@@ -227,10 +228,9 @@ def activity_daily_table(spark: SparkSession, data_dir: str, tz: str = "UTC") ->
     """
     snaps = read_table(spark, data_dir, "activity_snapshots", "snapshot_id", "body")
     usable = snaps.where(is_usable(activity_sources(F.col("body"))))
-    aligned = align(usable, tz)
-    # Only the distinct source names (a handful of pivot values) reach the driver.
-    names_df = usable.select(F.explode(F.transform(activity_sources(F.col("body")), lambda s: s["source"])).alias("n"))
-    names = sorted(r[0] for r in names_df.distinct().collect() if r[0] is not None)
+    # Bodies are decoded once. Only the distinct source names (a handful of pivot values) reach the driver.
+    aligned = stored(align(usable, tz), "daily-table")
+    names = sorted(r[0] for r in aligned.select("source").distinct().collect() if r[0] is not None)
     return pivot_daily(aligned, names, "value", keys=["snapshot_id", "pos"])
 
 

@@ -10,7 +10,6 @@ Values that may be numbers or strings are read as strings and converted.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from revbuzz.functions.payload import strict_json

@@ -4,8 +4,8 @@ import glob
 import os
 import tempfile
 
-from compare import data_dir, spark_rows
-from revbuzz.plans import crawls, html, mentions, reviews, widgets
+from compare import data_dir
+from revbuzz.plans import crawls, html, reviews, widgets
 
 
 def _tmp(name):
