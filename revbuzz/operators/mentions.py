@@ -40,13 +40,18 @@ def first_deliveries_where(mentions: DataFrame, predicate: Column, *columns: str
     fixed-width aggregation, the predicate runs right after the scan, and a
     semi-join keeps only first deliveries.
     """
+    return keep_first_deliveries(mentions.where(predicate), mentions, *columns)
+
+
+def keep_first_deliveries(rows: DataFrame, mentions: DataFrame, *columns: str) -> DataFrame:
+    """Those of `rows`, drawn from `mentions`, that stem from a mention's first delivery; one row per mention and `columns`."""
     cols = [c for c in dict.fromkeys(columns) if c not in ("mention_id", "ingested_at")]
     firsts = mentions.groupBy("mention_id").agg(F.min("ingested_at").alias("ingested_at"))
     # Copies collapse inside each map task (partial aggregation) before the
     # shuffle, so even a mention delivered millions of times sends one row
     # per task. A group whose earliest arrival is the mention's first
     # delivery is the first delivery.
-    kept = (mentions.where(predicate).groupBy("mention_id", *cols)
+    kept = (rows.groupBy("mention_id", *cols)
             .agg(F.min("ingested_at").alias("ingested_at")))
     return kept.join(firsts, ["mention_id", "ingested_at"], "left_semi").drop("ingested_at")
 
@@ -94,8 +99,8 @@ def mention_terms(mentions: DataFrame) -> DataFrame:
     return exploded.groupBy("mention_id", "term").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def device_mentions(mentions: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """(mention_id, Device, *carry) for every catalogue device a mention names.
+def device_mentions(mentions: DataFrame, products: DataFrame, carry: tuple[str, ...] = (), name: str = "Device") -> DataFrame:
+    """(mention_id, Device, *carry) for every catalogue device a mention names, or every other name in column `name`.
 
     A device is named where the lower-cased content holds the lower-cased
     name with no letter or digit on either side. Any such occurrence also
@@ -109,8 +114,8 @@ def device_mentions(mentions: DataFrame, products: DataFrame, carry: tuple[str,
     a hint: Spark broadcasts it while its measured size is small, and the check
     then runs in the same pass as the scan.
     """
-    devices = products.select("Device").distinct().withColumn("__key", F.coalesce(first_term("Device"), F.lit("")))
-    texts = mentions.select("mention_id", "content", *carry)
-    exact = contains_whole_word_col(F.col("content"), F.col("Device"))
+    devices = products.select(name).distinct().withColumn("__key", F.coalesce(first_term(name), F.lit("")))
+    texts = mentions.select(*dict.fromkeys(["mention_id", "content", *carry]))
+    exact = contains_whole_word_col(F.col("content"), F.col(name))
     keyed = texts.withColumn("__key", F.explode(F.array_append(F.array_distinct(terms("content")), F.lit(""))))
-    return keyed.join(devices, "__key").where(exact).select("mention_id", "Device", *carry)
+    return keyed.join(devices, "__key").where(exact).select("mention_id", name, *carry)

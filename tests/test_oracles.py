@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, data_dir
-from revbuzz.plans import crawls, history, html, mentions, reviews, widgets
+from revbuzz.plans import crawls, history, html, keywords, mentions, reviews, widgets
 
 CASES = [
     (reviews, n) for n in [
@@ -23,7 +23,8 @@ CASES = [
         "review_page_decode", "crawl_progress", "crawl_completeness", "crawl_resume_plan", "crawl_audit",
         "review_unnest", "crawl_duplicate_reviews", "review_export", "review_pages_merge", "review_crawl_plan",
         "crawl_changes", "crawl_freshness", "strict_review_export"]
-] + [(html, "page_class_text"), (history, "activity_history"), (history, "mention_keyword_index")] + [
+] + [(html, "page_class_text"), (history, "activity_history"), (history, "mention_keyword_index"), (keywords, "keyword_report"),
+     (keywords, "keyword_buzz_graph")] + [
     (widgets, n) for n in ["sentiment_report", "sentiment_stack", "activity_points", "daily_mentions",
                           "activity_series_align", "activity_snapshot_check", "latest_snapshot_per_keyword"]]
 
