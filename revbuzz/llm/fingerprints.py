@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revbuzz.session import stored
+
 # Thai, Lao, Tibetan, Burmese and Khmer; Japanese syllables; Chinese characters. Ranges match faster than names of scripts.
 UNSPACED = r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 WORD = rf"([^\s{UNSPACED}]++|[{UNSPACED}])"
@@ -87,8 +89,9 @@ def with_next(docs: DataFrame) -> DataFrame:
     firsts = own.groupBy("slice").agg(F.min("doc_id").alias("first"))
     order = _next_keys(firsts.select(F.col("slice").alias("key")), 1)
     start = firsts.agg(F.min("slice").alias("start"))
-    followers = (order.join(F.broadcast(start)).select(F.col("key").alias("before"), F.coalesce("next_key", "start").alias("slice"))
-                 .join(firsts, "slice").select("before", "first"))
+    # Once stored, the followers' size is known before the texts are joined: a small table spares a shuffle of all texts.
+    followers = stored(order.join(F.broadcast(start)).select(F.col("key").alias("before"), F.coalesce("next_key", "start").alias("slice"))
+                       .join(firsts, "slice").select("before", "first"), "followers")
     copies = own.join(followers, own["doc_id"] == followers["first"]).select("doc_id", "text", F.col("before").alias("slice"))
     rows = add_sketch(own.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True))), "text", "sketch")
     place = Window.partitionBy("slice").orderBy("copy", "doc_id", F.xxhash64("text"))
