@@ -1,6 +1,29 @@
 """Fingerprints and the order of documents."""
 
-from revbuzz.llm.fingerprints import add_sketch, likeness, with_next
+import hashlib
+import struct
+
+import xxhash
+
+from revbuzz.llm.fingerprints import SIZE, add_anchors, add_sketch, likeness, with_next
+from revbuzz.llm.queries import document_fingerprints
+
+
+def _hash(*values):
+    """The engine's 64-bit hash of several values, each seeded by the one before."""
+    seed = 42
+    for v in values:
+        seed = xxhash.xxh64_intdigest(v.encode() if isinstance(v, str) else struct.pack("<q", v), seed & (1 << 64) - 1)
+        seed -= (seed >> 63) << 64
+    return seed
+
+
+def _anchors(text):
+    """Every run of five words whose least word pair is its first or last, by plain search."""
+    words = [_hash(w) for w in text.split()]
+    pairs = [_hash(a, b) for a, b in zip(words, words[1:])]
+    runs = [(i, pairs[i:i + 4]) for i in range(len(words) - 4)]
+    return [(i, _hash(run[0], run[2], run[3])) for i, run in runs if min(run) in (run[0], run[3])] or [(0, _hash(text))]
 
 
 def test_likeness_follows_the_shared_part(rows):
@@ -27,3 +50,33 @@ def test_next_document(spark, rows):
     assert got == {a: f"text {b}" for a, b in zip(ids, ids[1:] + ids[:1])}
     assert with_next(docs.limit(0)).count() == 0
     assert [r.next_text for r in with_next(rows(schema, (1, None, 0))).collect()] == [""]
+
+
+def test_anchors_equal_a_plain_search(rows):
+    texts = [" ".join(f"w{i * i * k % 97}" for i in range(n)) for k, n in ((7, 400), (3, 9), (5, 5), (1, 4), (1, 1), (1, 0))] + ["a a a a a a a"]
+    got = add_anchors(rows("text string", *((t,) for t in texts)), "text", "anchors").collect()
+    assert {r.text: [tuple(a) for a in r.anchors] for r in got} == {t: _anchors(t) for t in texts}
+
+
+def test_report_on_edited_documents(rows, tmp_path):
+    # Made-up texts; the fifth document has none.
+    texts = {3: " ".join(f"w{i * 31 % 211}" for i in range(300)), 4: "Zoë 😀 odd", 9: "", 1000: " ".join(f"v{i}" for i in range(99)), 70000: None}
+    rows("doc_id long, text string, lang string", *((i, t, None) for i, t in texts.items())).write.parquet(f"{tmp_path}/documents.parquet")
+    ids = sorted(texts)
+
+    def least(text):
+        return sorted({h for _, h in _anchors(text)})[:SIZE]
+
+    def near(a, b):
+        both = sorted(set(a) | set(b))[:SIZE]
+        return len(set(a) & set(b) & set(both)) / len(both)
+
+    result = document_fingerprints(rows("x int").sparkSession, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in result) == ids
+    for r in result:
+        own, following = texts[r.doc_id] or "", texts[ids[(ids.index(r.doc_id) + 1) % len(ids)]] or ""
+        half = len(own) // 2
+        edited = own[:len(own) - half] + following[:half]
+        assert (r.n_chars, r.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
+        assert r.fingerprint == " ".join(f"{h & (1 << 64) - 1:x}" for h in least(own))
+        assert (r.near_edited, r.near_next) == (near(least(own), least(edited)), near(least(own), least(following)))
