@@ -9,6 +9,8 @@ in a row hold an anchor; a text without one is its own single anchor.
 
 A fingerprint holds the `SIZE` least distinct anchors. The share of the least
 anchors of two texts that both have estimates the Jaccard similarity of all.
+Their places tell a passage taken over whole from phrases that merely recur:
+in a passage, all shared anchors are shifted by the same number of words.
 A null text counts as empty, and all empty texts have equal fingerprints.
 """
 
@@ -45,9 +47,13 @@ def add_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def add_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add array column `name`: the least distinct anchor hashes of `text`, ascending."""
-    df = add_anchors(df, text, f"{name}_anchors")
-    return df.withColumn(name, F.slice(F.sort_array(F.array_distinct(F.col(f"{name}_anchors.hash"))), 1, SIZE)).drop(f"{name}_anchors")
+    """Add array columns `name`, the least distinct anchor hashes of `text`, ascending, and `name`_places, where each stands first."""
+    anchors, least = f"{name}_anchors", f"{name}_least"
+    df = add_anchors(df, text, anchors)
+    df = df.withColumn(name, F.slice(F.sort_array(F.array_distinct(F.col(f"{anchors}.hash"))), 1, SIZE))
+    df = df.withColumn(least, F.filter(anchors, lambda a: a["hash"] <= F.element_at(name, -1)))
+    places = F.transform(name, lambda h: F.get(f"{least}.place", (F.array_position(f"{least}.hash", h) - 1).cast("int")))
+    return df.withColumn(f"{name}_places", places).drop(anchors, least)
 
 
 def fingerprint(sketch: str) -> Column:
@@ -61,6 +67,13 @@ def likeness(a: str, b: str) -> Column:
     return F.size(F.array_intersect(F.array_intersect(a, b), least)) / F.size(least)
 
 
+def in_step(a: str, b: str) -> Column:
+    """Share of the anchors in both sketches that are shifted by the same number of words, the median shift; null if they share none."""
+    places = F.transform(a, lambda h, i: F.get(f"{a}_places", i) - F.get(f"{b}_places", (F.array_position(b, h) - 1).cast("int")))
+    shifts = F.sort_array(F.filter(places, lambda shift: shift.isNotNull()))
+    return F.transform(F.array(shifts), lambda s: F.size(F.filter(s, lambda shift: shift == F.get(s, F.floor(F.size(s) / 2).cast("int")))) / F.nullif(F.size(s), F.lit(0)))[0]
+
+
 def _next_keys(keys: DataFrame, levels: int) -> DataFrame:
     """(key, next_key) of distinct integer keys in ascending order; null after the last.
 
@@ -77,7 +90,7 @@ def _next_keys(keys: DataFrame, levels: int) -> DataFrame:
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, sketch, next_text, next_sketch): every document beside the next one by id.
+    """(doc_id, text, sketch, sketch_places, next_text, next_sketch): every document beside the next one by id.
 
     The first follows the last. Documents are ordered slice by slice of their
     ids; a slice also gets a copy of the document that follows it. Those without an

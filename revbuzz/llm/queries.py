@@ -77,10 +77,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = fingerprints.with_next(read_table(spark, data_dir, "documents", "doc_id", "text")).withColumn("n_chars", F.length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
-    done = fingerprints.add_sketch(pairs.select("doc_id", "n_chars", "sketch", "next_sketch", edited.alias("edited")), "edited", "edited_sketch")
+    done = fingerprints.add_sketch(pairs.select("doc_id", "n_chars", "sketch", "sketch_places", "next_sketch", edited.alias("edited")), "edited", "edited_sketch")
     return done.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprints.fingerprint("sketch").alias("fingerprint"),
                        fingerprints.fingerprint("edited_sketch").alias("edited_fingerprint"),
-                       fingerprints.likeness("sketch", "edited_sketch").alias("near_edited"), fingerprints.likeness("sketch", "next_sketch").alias("near_next"))
+                       fingerprints.likeness("sketch", "edited_sketch").alias("near_edited"), fingerprints.likeness("sketch", "next_sketch").alias("near_next"),
+                       fingerprints.in_step("sketch", "edited_sketch").alias("edited_in_step"))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

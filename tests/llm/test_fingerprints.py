@@ -5,7 +5,7 @@ import struct
 
 import xxhash
 
-from revbuzz.llm.fingerprints import SIZE, add_anchors, add_sketch, likeness, with_next
+from revbuzz.llm.fingerprints import SIZE, add_anchors, add_sketch, in_step, likeness, with_next
 from revbuzz.llm.queries import document_fingerprints
 
 
@@ -42,6 +42,16 @@ def test_one_more_character_in_a_script_without_spaces(rows):
     assert all(r.got > 0.9 for r in df.select(likeness("x", "y").alias("got")).collect())
 
 
+def test_a_passage_keeps_its_anchors_in_step(rows):
+    words = [f"w{i * 7919 % 1000}" for i in range(300)]
+    moved = [w for k in range(0, 300, 10) for w in [*words[k:k + 10], *(f"x{k}{j}" for j in range(k % 7))]]
+    a = " ".join(words)
+    texts = [(1, a, a), (2, a, "seven new words stand in front of " + a), (3, a, " ".join(moved)), (4, a, "other"), (5, "", None), (6, a + " " + a, a)]
+    df = add_sketch(add_sketch(rows("id int, a string, b string", *texts), "a", "x"), "b", "y")
+    got = {r.id: r.got for r in df.select("id", in_step("x", "y").alias("got")).collect()}
+    assert (got[1], got[2], got[4], got[5], got[6]) == (1.0, 1.0, None, 1.0, 1.0) and got[3] < 0.5
+
+
 def test_next_document(spark, rows):
     schema = "doc_id long, text string, slice int"
     ids = [-3, 0, 511, 512, 513, 5000, 4_000_000, 2**40]
@@ -79,4 +89,7 @@ def test_report_on_edited_documents(rows, tmp_path):
         edited = own[:len(own) - half] + following[:half]
         assert (r.n_chars, r.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
         assert r.fingerprint == " ".join(f"{h & (1 << 64) - 1:x}" for h in least(own))
+        first = [{h: place for place, h in reversed(_anchors(text))} for text in (own, edited)]
+        shifts = sorted(first[0][h] - first[1][h] for h in set(least(own)) & set(least(edited)))
+        assert r.edited_in_step == (shifts.count(shifts[len(shifts) // 2]) / len(shifts) if shifts else None)
         assert (r.near_edited, r.near_next) == (near(least(own), least(edited)), near(least(own), least(following)))
