@@ -16,6 +16,8 @@ A null text counts as empty, and all empty texts have equal fingerprints.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,14 +48,20 @@ def add_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
     return df.withColumn(name, F.when(F.size(runs) > 0, F.col(runs)).otherwise(whole)).drop(words, pairs, runs)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value) with the value computed once; inside a lambda, Spark would compute it again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def add_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add array columns `name`, the least distinct anchor hashes of `text`, ascending, and `name`_places, where each stands first."""
-    anchors, least = f"{name}_anchors", f"{name}_least"
+    anchors = f"{name}_anchors"
     df = add_anchors(df, text, anchors)
     df = df.withColumn(name, F.slice(F.sort_array(F.array_distinct(F.col(f"{anchors}.hash"))), 1, SIZE))
-    df = df.withColumn(least, F.filter(anchors, lambda a: a["hash"] <= F.element_at(name, -1)))
-    places = F.transform(name, lambda h: F.get(f"{least}.place", (F.array_position(f"{least}.hash", h) - 1).cast("int")))
-    return df.withColumn(f"{name}_places", places).drop(anchors, least)
+    least = _once(F.element_at(name, -1), lambda last: F.filter(anchors, lambda a: a["hash"] <= last))
+    ordered = F.sort_array(F.transform(least, lambda a: F.struct(a["hash"].alias("hash"), a["place"].alias("place"))))
+    firsts = _once(ordered, lambda found: F.filter(found, lambda a, i: (i == 0) | (a["hash"] != F.get(found, i - 1)["hash"])))
+    return df.withColumn(f"{name}_places", firsts["place"]).drop(anchors)
 
 
 def fingerprint(sketch: str) -> Column:
@@ -69,9 +77,16 @@ def likeness(a: str, b: str) -> Column:
 
 def in_step(a: str, b: str) -> Column:
     """Share of the anchors in both sketches that are shifted by the same number of words, the median shift; null if they share none."""
-    places = F.transform(a, lambda h, i: F.get(f"{a}_places", i) - F.get(f"{b}_places", (F.array_position(b, h) - 1).cast("int")))
-    shifts = F.sort_array(F.filter(places, lambda shift: shift.isNotNull()))
-    return F.transform(F.array(shifts), lambda s: F.size(F.filter(s, lambda shift: shift == F.get(s, F.floor(F.size(s) / 2).cast("int")))) / F.nullif(F.size(s), F.lit(0)))[0]
+    def shifts(both: Column) -> Column:
+        shift = F.transform(both["a"], lambda h, i: F.get(both["at"], i) - F.get(both["to"], (F.array_position(both["b"], h) - 1).cast("int")))
+        return F.sort_array(F.filter(shift, lambda s: s.isNotNull()))
+
+    def share(found: Column) -> Column:
+        median = F.get(found, F.floor(F.size(found) / 2).cast("int"))
+        return _once(median, lambda shift: F.size(F.filter(found, lambda s: s == shift)) / F.nullif(F.size(found), F.lit(0)))
+
+    both = F.struct(F.col(a).alias("a"), F.col(f"{a}_places").alias("at"), F.col(b).alias("b"), F.col(f"{b}_places").alias("to"))
+    return _once(_once(both, shifts), share)
 
 
 def _next_keys(keys: DataFrame, levels: int) -> DataFrame:
