@@ -1,10 +1,13 @@
-"""Skew-safe ranking and sessions against brute force."""
+"""Skew-safe ranking, sessions and term counts against brute force."""
 
 import datetime as dt
+import re
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from revbuzz.operators.mentions import mention_terms
 from revbuzz.operators.ranking import rank_within
 from revbuzz.operators.sessions import sessionize
 
@@ -40,3 +43,13 @@ def test_sessionize_equals_brute_force(spark):
             want[(u, i)] = s
             prev = ts
     assert got == want
+
+
+def test_terms_are_counted_within_each_mention(spark):
+    texts = ["b a B, a! c", "a", "", "?!", None, "zz b zz b zz", "Ünï 5g 5G " * 500, None]
+    rows = [(i if i < 7 else None, text) for i, text in enumerate(texts)]
+    got = mention_terms(spark.createDataFrame(rows, "mention_id bigint, content string"))
+    want = {(i, term, n) for i, text in rows for term, n in Counter(re.findall(r"[^\W_]+", (text or "").lower())).items()}
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    # Groups of every mention's terms would fill a task's memory.
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
