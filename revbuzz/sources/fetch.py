@@ -28,6 +28,9 @@ FETCHED_SCHEMA = StructType([
 # Status codes worth retrying: rate limiting and server-side failures.
 RETRY_STATUS = frozenset({429, 500, 502, 503, 504})
 
+# Characters of fetched bodies that a task gathers before it hands them to Spark.
+HELD_CHARACTERS = 4_000_000
+
 
 def fetch_with_retries(fetch: Callable[[str], tuple[int, str]], request: str, max_attempts: int,
                        backoff_seconds: float) -> tuple[int, int, str | None]:
@@ -53,20 +56,30 @@ def fetch_pages(plan: DataFrame, make_fetch: Callable[[], Callable[[str], tuple[
     `make_fetch` is called once per task to build the fetch function (so
     connections or clients are created on the executor, not shipped).
     `concurrency` tasks fetch at a time, by default one per core of the cluster.
+    Answers leave a task whenever HELD_CHARACTERS of them have come in, so its
+    memory depends on neither the number of its requests nor the size of a plan's batch.
     """
     plan = plan.repartition(concurrency or plan.sparkSession.sparkContext.defaultParallelism)
 
+    def answers(rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=[f.name for f in FETCHED_SCHEMA.fields])
+        out["fetched_at"] = pd.to_datetime(out["fetched_at"], utc=True)
+        return out
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetch = make_fetch()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for crawl_id, offset, request in zip(batch["crawl_id"], batch["offset"], batch["request"]):
                 attempts, status, body = fetch_with_retries(fetch, request, max_attempts, backoff_seconds)
                 rows.append((crawl_id, int(offset), request, attempts, status,
                              pd.Timestamp(dt.datetime.now(dt.timezone.utc)), body))
-            out = pd.DataFrame(rows, columns=[f.name for f in FETCHED_SCHEMA.fields])
-            out["fetched_at"] = pd.to_datetime(out["fetched_at"], utc=True)
-            yield out
+                held += len(body or "")
+                if held >= HELD_CHARACTERS:
+                    yield answers(rows)
+                    rows, held = [], 0
+            if rows:
+                yield answers(rows)
 
     return plan.select("crawl_id", "offset", "request").mapInPandas(run, FETCHED_SCHEMA)
 

@@ -3,13 +3,15 @@
 import datetime as dt
 import tempfile
 from collections import defaultdict
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, spark_rows
 from revbuzz.plans import crawls, mentions, reviews
-from revbuzz.sources.fetch import fetch_and_store
+from revbuzz.sources.fetch import fetch_and_store, fetch_pages
 from revbuzz.sources.tables import read_table
 from revbuzz.streaming import mentions as S
 
@@ -92,3 +94,17 @@ def test_fetch_uses_several_tasks_and_returns_its_own_answers(spark):
     for _ in range(2):
         got = fetch_and_store(plan, make_fetch, out).collect()
         assert len(got) == 64 and len({r.body for r in got}) > 1
+
+
+def test_fetched_answers_leave_a_task_before_its_last_request():
+    plan, asked = Mock(), []
+
+    def fetch(request):
+        asked.append(request)
+        return 200, request.rjust(1_000_000)  # a made-up long body
+    fetch_pages(plan, lambda: fetch, concurrency=1)
+    run = plan.repartition().select().mapInPandas.call_args[0][0]
+    requests = pd.DataFrame({"crawl_id": "c", "offset": range(40), "request": [str(i) for i in range(40)]})
+    got = [(len(asked), part) for part in run(iter([requests]))]
+    assert got[0][0] < 10 and max(part["body"].str.len().sum() for _, part in got) < 10_000_000
+    assert [int(body) for _, part in got for body in part["body"]] == list(range(40))
